@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitserve.operators import catalog, ids, ratings
+from fitserve.operators import catalog, ids, ratings, sketches
 from fitserve.sources.export import json_object
+from fitserve.sources.posts import parse_rating_payloads as parse_payloads
 from fitserve.sources.posts import posted_ratings
 from fitserve.sources.tables import read_table
 
@@ -81,3 +82,25 @@ def movie_titles(spark: SparkSession, folder: str) -> DataFrame:
 def entity_id_map(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids for users and movies."""
     return ids.entity_id_map(_ratings(spark, folder), _movies(spark, folder))
+
+
+def parse_rating_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posted body line, copy by copy, with its values or a failure flag."""
+    return parse_payloads(read_table(spark, folder, "rating_posts")).select(
+        "post_id", "received_at", "line_no", "user_id", "movie_id", "rating", "valid"
+    )
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per movie from a small sketch per movie."""
+    return sketches.approx_distinct_raters(_ratings(spark, folder))
+
+
+def approx_median_rating_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median rating per movie in one pass."""
+    return sketches.approx_median_rating(_ratings(spark, folder))
+
+
+def approx_top_movies_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies holding at least 1% of the ratings, with estimated counts, in one pass."""
+    return sketches.approx_heavy_movies(_ratings(spark, folder), support=0.01)

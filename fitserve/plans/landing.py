@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitserve.operators.catalog import upsert_movie_catalog as _upsert
+from fitserve.plans.store import path_exists
+from fitserve.session import new_run_dir
 from fitserve.sources import landing
 from fitserve.sources.tables import read_table
 
+REPORT_SCHEMA = "file_name string, kind string, lines bigint, header_lines bigint, accepted bigint, rejected bigint"
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
@@ -41,3 +49,58 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after applying landed movie lines, last line winning."""
     return _upsert(read_table(spark, folder, "movies"), landing.read_movie_files(_lines(spark, folder)))
+
+
+def ingest_landing_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load every landed file not loaded before and report per file what was accepted.
+
+    Accepted ratings and specimens are appended to `<store>/ratings` and `<store>/specimens`,
+    movie lines are merged into a new catalog version, rejected lines go to `<store>/quarantine`,
+    and the per-file report is appended to `<store>/loaded_files` last, which marks the files as
+    loaded. A load's folders are named by a hash of its file names, so a load interrupted before
+    its report is redone into the same folders on rerun instead of adding rows twice.
+    """
+    store = store or new_run_dir(spark, "landing")
+    lines = _lines(spark, folder)
+    loaded_path = os.path.join(store, "loaded_files")
+    if path_exists(spark, loaded_path):
+        loaded = spark.read.schema(REPORT_SCHEMA).parquet(loaded_path).select("file_name")
+        lines = lines.join(loaded, "file_name", "left_anti")
+    load_key = lines.select("file_name").distinct().agg(F.bit_xor(F.xxhash64("file_name")).alias("k")).first()["k"]
+    if load_key is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    load = f"load={load_key & 0xFFFFFFFFFFFF:012x}"
+    staged_path = os.path.join(store, "staging", load)
+    landing.line_status(lines).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+
+    landing.parse_accepted(staged, landing.RATINGS).write.mode("overwrite").parquet(os.path.join(store, "ratings", load))
+    landing.parse_accepted(staged, landing.SPECIMENS).write.mode("overwrite").parquet(os.path.join(store, "specimens", load))
+    staged.where(F.col("status") == "rejected").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
+        os.path.join(store, "quarantine", load)
+    )
+    catalog_root = os.path.join(store, "catalog")
+    current = current_catalog(spark, folder, store, before=load)
+    merged = _upsert(current, landing.parse_accepted(staged, landing.MOVIES))
+    merged.write.mode("overwrite").parquet(os.path.join(catalog_root, load))
+    spark.createDataFrame([(load, dt.datetime.now(dt.timezone.utc))], "load string, created_at timestamp").coalesce(
+        1
+    ).write.mode("append").parquet(os.path.join(store, "catalog_versions"))
+    report = landing.file_report(staged).select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
+    report.write.mode("overwrite").parquet(os.path.join(store, "reports", load))
+    spark.read.parquet(os.path.join(store, "reports", load)).write.mode("append").parquet(loaded_path)
+    return spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(store, "reports", load))
+
+
+def current_catalog(spark: SparkSession, folder: str, store: str, before: str | None = None) -> DataFrame:
+    """The newest merged catalog of a landing store (other than load `before`), or the given
+    `movies` table before any load."""
+    versions = os.path.join(store, "catalog_versions")
+    if path_exists(spark, versions):
+        recorded = spark.read.schema("load string, created_at timestamp").parquet(versions)
+        if before is not None:
+            recorded = recorded.where(F.col("load") != before)
+        row = recorded.orderBy(F.desc("created_at")).first()
+        if row is not None:
+            return spark.read.parquet(os.path.join(store, "catalog", row["load"]))
+    return read_table(spark, folder, "movies")
