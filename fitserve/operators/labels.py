@@ -132,3 +132,18 @@ SELECT lower(trim(species, E' \\t\\n\\r\\x0B\\x0C')) AS label, count(*) AS row_c
        avg(petal_length) AS mean_petal_length, avg(petal_width) AS mean_petal_width
 FROM specimens GROUP BY 1
 """
+
+ONE_HOT_LABELS_SQL = """
+WITH usable AS (
+  SELECT specimen_id, lower(trim(species, E' \\t\\n\\r\\x0B\\x0C')) AS label,
+         ('0x' || substr(md5('1201:' || CAST(specimen_id AS VARCHAR)), 1, 8))::BIGINT < 2147483648 AS train
+  FROM specimens
+  WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL AND petal_length IS NOT NULL
+    AND petal_width IS NOT NULL AND species IS NOT NULL),
+dict AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_index
+         FROM (SELECT DISTINCT label FROM usable WHERE train)),
+c AS (SELECT count(*) AS n FROM dict)
+SELECT u.specimen_id, d.class_index,
+       list_transform(range(c.n), lambda i: CASE WHEN i = d.class_index THEN 1.0 ELSE 0.0 END::DOUBLE) AS target
+FROM usable u LEFT JOIN dict d ON d.label = u.label CROSS JOIN c
+"""

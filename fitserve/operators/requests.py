@@ -37,3 +37,28 @@ def reshape_features(parsed: DataFrame, width: int = SAMPLE_WIDTH) -> DataFrame:
     return parsed.select(
         "request_id", F.posexplode_outer(samples).alias("sample_index", "features")
     ).withColumn("sample_index", F.col("sample_index").cast("int"))
+
+
+# Parsing rules stated in SQL (DuckDB dialect), used as test oracles.
+_FIELDS_SQL = r"""
+p AS (SELECT request_id, list_transform(string_split(feature_str, ','), lambda x: trim(x, E' \t\n\r\x0B\x0C')) AS f
+      FROM feature_requests),
+q AS (SELECT request_id,
+             CASE WHEN list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')))
+                  THEN list_transform(f, lambda x: CAST(x AS DOUBLE)) END AS numbers
+      FROM p)"""
+
+PARSE_FEATURES_SQL = f"""
+WITH {_FIELDS_SQL}
+SELECT request_id, numbers, CAST(coalesce(len(numbers), 0) AS INTEGER) AS n FROM q
+"""
+
+RESHAPE_FEATURES_SQL = f"""
+WITH {_FIELDS_SQL},
+good AS (SELECT request_id, numbers FROM q WHERE numbers IS NOT NULL AND len(numbers) > 0 AND len(numbers) % 4 = 0)
+SELECT request_id, CAST(i AS INTEGER) AS sample_index, numbers[4 * i + 1 : 4 * i + 4] AS features
+FROM good, range(CAST(len(numbers) / 4 AS BIGINT)) t(i)
+UNION ALL
+SELECT request_id, NULL, NULL FROM q
+WHERE NOT (numbers IS NOT NULL AND len(numbers) > 0 AND len(numbers) % 4 = 0)
+"""

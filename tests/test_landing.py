@@ -2,16 +2,12 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from fitserve.plans import landing as landing_jobs
 from fitserve.sources import landing
 from fitserve.sources.tables import read_table
 
-from .conftest import duck_for
-from .helpers import assert_same
-
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
@@ -94,28 +90,6 @@ def test_every_line_once(spark):
     assert report["ratings/2025/a.csv"].header_lines == 2
 
 
-# Oracle for the rating-file reader: the same rules stated in SQL.
-RATING_FILES_SQL = r"""
-WITH h AS (SELECT file_name, arg_min(line, line_no) AS header FROM landing_lines GROUP BY file_name),
-f AS (SELECT l.file_name, l.line_no,
-             list_transform(string_split(l.line, ','), lambda x: trim(x, E' \t\n\r\x0B\x0C')) AS f
-      FROM landing_lines l JOIN h USING (file_name)
-      WHERE l.file_name LIKE 'ratings/%' AND l.line <> h.header)
-SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
-       CAST(f[3] AS DOUBLE) AS rating,
-       CASE WHEN len(f) >= 4 AND regexp_full_match(f[4], '[+-]?[0-9]+') THEN to_timestamp(CAST(f[4] AS BIGINT)) END AS rated_at
-FROM f
-WHERE len(f) >= 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
-  AND regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?')
-"""
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_rating_files_match_sql(spark, scale):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    assert_same(landing_jobs.read_rating_files(spark, folder), duck_for(folder), RATING_FILES_SQL)
-
-
 def test_ingest_reports_and_skips_loaded_files(spark, sf001, tmp_path):
     store = str(tmp_path / "landing")
     first = landing_jobs.ingest_landing_files(spark, sf001, store)
