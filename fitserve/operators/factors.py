@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitserve.functions.ratings import on_scale
+from fitserve.functions.ratings import RATING_SCALE
 
 
 @dataclass
@@ -75,7 +75,7 @@ def fold_in_users(ratings: DataFrame, items: DataFrame, reg: float = 0.1, rank:
         rank = len(items.select("features").first()["features"])
     v = F.col("_v")
     joined = (
-        ratings.where(on_scale(F.col("rating")))
+        ratings.where(F.col("rating").isin(RATING_SCALE))
         .select("user_id", "movie_id", "rating")
         .join(items.select(F.col("id").alias("movie_id"), F.col("features").alias("_v")), "movie_id")
     )

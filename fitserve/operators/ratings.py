@@ -7,17 +7,20 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitserve.functions.ratings import on_scale
+from fitserve.functions.ratings import RATING_SCALE, on_scale
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """Rows whose rating is on the star scale; repeats and re-ratings all stay."""
-    return ratings.where(on_scale(F.col("rating")))
+    """Rows whose rating is on the star scale; repeats and re-ratings all stay.
+
+    A plain `IN` filter (null never passes) so that it pushes down into the Parquet scan.
+    """
+    return ratings.where(F.col("rating").isin(RATING_SCALE))
 
 
 def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -148,21 +151,13 @@ def top_movies_by_count(ratings: DataFrame, movies: DataFrame, k: int = 10) -> D
     """
     counts = valid_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
     top = counts.orderBy(F.desc("ratings"), "movie_id").limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(_whole_ordered(F.desc("ratings"), F.col("movie_id")))
-    )
+    # The window runs over the k rows left after the limit.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("ratings"), F.col("movie_id"))))
     return ranked.join(movies.select("movie_id", "title"), "movie_id", "left").select(
         F.col("rank").cast("int"), "movie_id", "ratings", "title"
     )
 
 
-def _whole_ordered(*order):
-    from pyspark.sql import Window
-
-    # Used only over a result already cut to k rows.
-    return Window.orderBy(*order)
-
-
 TOP_MOVIES_BY_COUNT_SQL = """
 WITH c AS (
   SELECT movie_id, count(*) AS ratings FROM movie_ratings

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitserve.functions.ratings import on_scale
+from fitserve.functions.ratings import RATING_SCALE, on_scale
 from fitserve.plans.store import path_exists
 from fitserve.sources.posts import parse_rating_payloads
 
@@ -95,7 +95,7 @@ def running_movie_stats(
     base_path = os.path.join(store, "state", "v=-1")
     if not path_exists(spark, base_path):
         (
-            history.where(on_scale(F.col("rating")))
+            history.where(F.col("rating").isin(RATING_SCALE))
             .groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
             .write.mode("overwrite")
