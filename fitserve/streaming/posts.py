@@ -1,19 +1,23 @@
 """Streaming ingest of posted rating batches, and running per-movie statistics on top of it.
 
-Retried copies of a post are dropped by a watermarked deduplication on `post_id`: retries arrive
-seconds after the first copy, so state is kept only for `dedupe_delay` of arrival time, not for
-every post ever seen. Each micro-batch is then written by `foreachBatch` into folders named by
-its batch id with overwrite, so a batch replayed after a failure replaces its own output and a
-restart from the checkpoint adds no row twice.
+Each post id counts once: the first copy to arrive is kept and every later copy (a client retry,
+or a reused id) adds nothing, however much later it comes. This is exact keyed state in
+`applyInPandasWithState`: one small entry per post id, spread over the state store's partitions
+(use the RocksDB state store provider for large id sets). Within a micro-batch the copy with the
+earliest `received_at` wins, so the result does not depend on how the stream is cut. Each batch is
+then written by `foreachBatch` into folders named by its batch id with overwrite, so a batch
+replayed after a failure replaces its own output and a restart adds no row twice.
 """
 
 from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fitserve.functions.ratings import RATING_SCALE, on_scale
 from fitserve.plans.store import path_exists
@@ -23,9 +27,20 @@ POST_SCHEMA = "post_id bigint, user_id bigint, body string, posted_at timestamp,
 ACCEPTED_COLUMNS = ["post_id", "line_no", "user_id", "movie_id", "rating", "posted_at"]
 
 
-def distinct_posts(posts: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """The first copy of each post id; later copies within `dedupe_delay` of arrival are retries."""
-    return posts.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["post_id"])
+def _first_arrival(key, frames, state):
+    if state.exists:
+        return
+    pdf = pd.concat(list(frames), ignore_index=True)
+    state.update((True,))
+    yield pdf.loc[[pdf["received_at"].idxmin()]]
+
+
+def distinct_posts(posts: DataFrame) -> DataFrame:
+    """The first-arriving copy of each post id, over the whole stream."""
+    columns = posts.select("post_id", "user_id", "body", "posted_at", "received_at")
+    return columns.groupBy("post_id").applyInPandasWithState(
+        _first_arrival, POST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def split_post_lines(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +56,6 @@ def ingest_rating_posts(
     posts: DataFrame,
     store: str,
     checkpoint: str,
-    dedupe_delay: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream: accepted ratings to `<store>/ratings`, bad lines to `<store>/quarantine`."""
@@ -53,7 +67,7 @@ def ingest_rating_posts(
         rejected.write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"batch={batch_id}"))
         batch.unpersist()
 
-    writer = distinct_posts(posts, dedupe_delay).writeStream.foreachBatch(write_batch).option(
+    writer = distinct_posts(posts).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -82,7 +96,6 @@ def running_movie_stats(
     history: DataFrame,
     store: str,
     checkpoint: str,
-    dedupe_delay: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-movie counts and sums of valid ratings, history first, updated by every batch.
@@ -114,7 +127,7 @@ def running_movie_stats(
         )
         merged.write.mode("overwrite").parquet(os.path.join(store, "state", f"v={batch_id}"))
 
-    writer = distinct_posts(posts, dedupe_delay).writeStream.foreachBatch(merge_batch).option(
+    writer = distinct_posts(posts).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

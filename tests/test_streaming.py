@@ -29,16 +29,23 @@ def test_ingest_drops_retries_across_restart(spark, tmp_path):
     def s(secs):
         return t0 + dt.timedelta(seconds=secs)
 
-    # Made-up posts: post 1 is retried in the next file, post 2 has a bad line, post 3 arrives late.
-    first = [(1, 10, "5,4.0\n6,3.5", s(0), s(1)), (2, 11, "7,4.5\nabc\n8,9.0", s(2), s(3))]
-    second = [(1, 10, "5,4.0\n6,3.5", s(0), s(9)), (3, 12, "9,2.0\r\n", s(-86400), s(20))]
+    # Made-up posts: post 1 is retried in the next file, post 2 has a bad line, post 3 arrives late,
+    # and post 4's id comes back weeks later with other content, which must add nothing.
+    first = [
+        (1, 10, "5,4.0\n6,3.5", s(0), s(1)), (2, 11, "7,4.5\nabc\n8,9.0", s(2), s(3)),
+        (4, 13, "11,1.0", s(4), s(5)),
+    ]
+    second = [
+        (1, 10, "5,4.0\n6,3.5", s(0), s(9)), (3, 12, "9,2.0\r\n", s(-86400), s(20)),
+        (4, 99, "12,2.0", s(3_000_000), s(3_000_001)),
+    ]
     source, store, ckpt = (str(tmp_path / n) for n in ("source", "store", "ckpt"))
     _drop(spark, first, POSTS_SCHEMA, source)
     post_stream.ingest_rating_posts(_stream(spark, POSTS_SCHEMA, source), store, ckpt).awaitTermination()
     _drop(spark, second, POSTS_SCHEMA, source)
     post_stream.ingest_rating_posts(_stream(spark, POSTS_SCHEMA, source), store, ckpt).awaitTermination()
     got = sorted((r.post_id, r.line_no, r.movie_id, r.rating) for r in post_stream.ingested_ratings(spark, store).collect())
-    assert got == [(1, 1, 5, 4.0), (1, 2, 6, 3.5), (2, 1, 7, 4.5), (3, 1, 9, 2.0)]
+    assert got == [(1, 1, 5, 4.0), (1, 2, 6, 3.5), (2, 1, 7, 4.5), (3, 1, 9, 2.0), (4, 1, 11, 1.0)]
     bad = sorted((r.post_id, r.line_no) for r in spark.read.parquet(os.path.join(store, "quarantine")).collect())
     assert bad == [(2, 2), (2, 3)]
     # The same batch answer, computed without streaming.
