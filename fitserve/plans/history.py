@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve.operators import catalog, ids, ratings, sketches
+from fitserve.plans.outputs import write_json_lines, write_table
+from fitserve.session import new_run_dir
 from fitserve.sources.export import json_object
 from fitserve.sources.posts import parse_rating_payloads as parse_payloads
 from fitserve.sources.posts import posted_ratings
@@ -20,9 +22,11 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "movies")
 
 
-def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """History rows training must not use, or whose movie the catalog lacks, with a reason."""
-    return ratings.validate_ratings(_ratings(spark, folder), _movies(spark, folder))
+def validate_ratings(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """History rows training must not use, or whose movie the catalog lacks, with a reason,
+    written to a quarantine table."""
+    quarantine = quarantine or new_run_dir(spark, "rating-quarantine")
+    return write_table(ratings.validate_ratings(_ratings(spark, folder), _movies(spark, folder)), quarantine)
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +67,10 @@ def rating_stats_json(history: DataFrame) -> DataFrame:
     return stats.select("movie_id", json_object(stats, ["count", "mean", "movie_id"]).alias("json_line"))
 
 
-def export_rating_stats_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-movie rating counts and means as JSON lines (write them with `export_json`)."""
-    return rating_stats_json(_ratings(spark, folder))
+def export_rating_stats_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Per-movie rating counts and means written as a JSON Lines text folder."""
+    output = output or new_run_dir(spark, "rating-stats-json")
+    return write_json_lines(rating_stats_json(_ratings(spark, folder)), "movie_id", output)
 
 
 def append_ratings(spark: SparkSession, folder: str) -> DataFrame:

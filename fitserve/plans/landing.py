@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve.operators.catalog import upsert_movie_catalog as _upsert
+from fitserve.plans.outputs import write_table
 from fitserve.plans.store import path_exists
 from fitserve.session import new_run_dir
 from fitserve.sources import landing
@@ -41,14 +42,18 @@ def read_specimen_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_specimen_files(_lines(spark, folder))
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed lines no reader accepts."""
-    return landing.quarantine_bad_lines(_lines(spark, folder))
+def quarantine_bad_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Landed lines no reader accepts, written to a quarantine table."""
+    quarantine = quarantine or new_run_dir(spark, "line-quarantine")
+    return write_table(landing.quarantine_bad_lines(_lines(spark, folder)), quarantine)
 
 
-def upsert_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog after applying landed movie lines, last line winning."""
-    return _upsert(read_table(spark, folder, "movies"), landing.read_movie_files(_lines(spark, folder)))
+def upsert_movie_catalog(spark: SparkSession, folder: str, catalog: str | None = None) -> DataFrame:
+    """The catalog after applying landed movie lines, last line winning, written as the current
+    catalog; the same files always give the same catalog."""
+    catalog = catalog or new_run_dir(spark, "catalog")
+    merged = _upsert(read_table(spark, folder, "movies"), landing.read_movie_files(_lines(spark, folder)))
+    return write_table(merged, catalog)
 
 
 def ingest_landing_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
