@@ -4,13 +4,18 @@ Classification is a stateless projection, so it goes straight to Spark's file si
 exactly-once with its checkpoint. Top-k answers need the ranking kernel (which sizes and
 broadcasts the catalog), so they run per micro-batch in `foreachBatch` and write a folder per
 batch id with overwrite: a replayed batch replaces its own rows.
+
+`serve_with_latest_model` answers with whichever model version is newest at each batch, reloading
+only when the `model_versions` table shows a new one, and stamps every row with the version used.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitserve.operators.factors import FactorModel
@@ -65,3 +70,50 @@ def recommended(spark: SparkSession, output: str) -> DataFrame:
     if not path_exists(spark, output):
         return spark.createDataFrame([], TOP_SCHEMA)
     return spark.read.schema(TOP_SCHEMA + ", batch bigint").parquet(output).drop("batch")
+
+
+def serve_with_latest_model(
+    requests: DataFrame,
+    load: Callable[[int], object],
+    latest: Callable[[], int | None],
+    answer: Callable[[object, DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Answer a request stream with whichever model version is newest when each batch runs.
+
+    Before each micro-batch the newest complete version is looked up; the model is reloaded only
+    when it changed. The version used is recorded per batch id before the answers are written, so
+    a replayed batch is answered again with the same version, and every row carries
+    `model_version`.
+    """
+    spark = requests.sparkSession
+    current: dict[str, object] = {}
+    log = os.path.join(output, "_versions")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        used = _version_of_batch(spark, log, batch_id)
+        if used is None:
+            used = latest()
+            if used is None:
+                raise RuntimeError("no complete model version to serve")
+            spark.createDataFrame([(batch_id, used)], "batch_id bigint, version bigint").coalesce(1).write.mode(
+                "append"
+            ).parquet(log)
+        if current.get("version") != used:
+            current["model"] = load(used)
+            current["version"] = used
+        rows = answer(current["model"], batch).withColumn("model_version", F.lit(used).cast("bigint"))
+        rows.write.mode("overwrite").parquet(os.path.join(output, "answers", f"batch={batch_id}"))
+
+    writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def _version_of_batch(spark: SparkSession, log: str, batch_id: int) -> int | None:
+    if not path_exists(spark, log):
+        return None
+    row = spark.read.parquet(log).where(F.col("batch_id") == batch_id).select("version").first()
+    return None if row is None else int(row["version"])

@@ -114,3 +114,12 @@ def test_upsert_last_line_wins(spark):
     )
     got = {r.movie_id: (r.title, r.genres) for r in upsert_movie_catalog(movies, updates).collect()}
     assert got == {1: ("Newest", "X"), 2: ("Keep", "War"), 5: ("Added", "Z")}
+
+
+def test_strict_read_fails_on_bad_lines(spark):
+    import pytest
+
+    good = [("ratings/a.csv", 1, "h"), ("ratings/a.csv", 2, "1,2,3.5")]
+    assert landing.read_rating_files(lines_df(spark, good), strict=True).count() == 1
+    with pytest.raises(landing.MalformedLines):
+        landing.read_rating_files(lines_df(spark, ODD_LINES), strict=True)

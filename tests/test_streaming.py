@@ -114,3 +114,37 @@ def test_sketches_within_bounds(spark, sf001):
             assert m not in heavy
     for m, e in heavy.items():
         assert abs(e - counts[m]) <= 0.001 * total
+
+
+def test_stream_picks_up_new_model_versions(spark, tmp_path):
+    from fitserve.operators.network import Network
+    from fitserve.plans.classifier import answer_requests
+    from fitserve.plans.store import ModelStore
+    from fitserve.streaming.scoring import serve_with_latest_model
+
+    store = ModelStore(spark, str(tmp_path / "store"))
+
+    def constant_net(label):
+        return Network([(np.zeros((4, 2)), np.zeros(2), "relu"), (np.zeros((2, 1)), np.zeros(1), "softmax")], [label])
+
+    store.save_classifier("net", constant_net("first"))
+    schema = "request_id bigint, feature_str string"
+    source, out, ckpt = (str(tmp_path / n) for n in ("source", "out", "ckpt"))
+
+    def run():
+        serve_with_latest_model(
+            _stream(spark, schema, source),
+            load=lambda v: store.load_classifier("net", v),
+            latest=lambda: store.latest_version("net"),
+            answer=answer_requests,
+            output=out,
+            checkpoint=ckpt,
+        ).awaitTermination()
+
+    _drop(spark, [(1, "1,2,3,4")], schema, source)
+    run()
+    store.save_classifier("net", constant_net("second"))
+    _drop(spark, [(2, "1,2,3,4")], schema, source)
+    run()
+    got = {r.request_id: (r.label, r.model_version) for r in spark.read.parquet(os.path.join(out, "answers")).collect()}
+    assert got == {1: ("first", 0), 2: ("second", 1)}
