@@ -55,29 +55,30 @@ def glorot_init(shapes: list[tuple[int, int]], seed: int) -> list[np.ndarray]:
     return params
 
 
-def _loss_and_grads(params, x, y, dropout, rng):
-    """Categorical cross-entropy of a batch and its gradients, with inverted dropout on hidden layers."""
+def _forward(params, x, dropout, rng):
+    """Activations, dropout masks and softmax output of a batch (inverted dropout on hidden layers)."""
     n_layers = len(params) // 2
     acts, masks = [x], []
     h = x
-    for layer in range(n_layers):
-        w, b = params[2 * layer], params[2 * layer + 1]
-        z = h @ w + b
-        if layer < n_layers - 1:
-            h = np.maximum(z, 0.0)
-            if dropout > 0:
-                keep = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
-                h = h * keep
-                masks.append(keep)
-            else:
-                masks.append(None)
-            acts.append(h)
+    for layer in range(n_layers - 1):
+        h = np.maximum(h @ params[2 * layer] + params[2 * layer + 1], 0.0)
+        if dropout > 0:
+            keep = (rng.random(h.shape) >= dropout) * (1.0 / (1.0 - dropout))
+            h = h * keep
+            masks.append(keep)
         else:
-            z = z - z.max(axis=1, keepdims=True)
-            e = np.exp(z)
-            p = e / e.sum(axis=1, keepdims=True)
-    clipped = np.clip(p, EPS, 1 - EPS)
-    loss = float(-np.mean(np.sum(y * np.log(clipped), axis=1)))
+            masks.append(None)
+        acts.append(h)
+    z = h @ params[-2] + params[-1]
+    z = z - z.max(axis=1, keepdims=True)
+    e = np.exp(z)
+    return acts, masks, e / e.sum(axis=1, keepdims=True)
+
+
+def _grads(params, x, y, dropout, rng):
+    """Gradients of the mean categorical cross-entropy of a batch."""
+    n_layers = len(params) // 2
+    acts, masks, p = _forward(params, x, dropout, rng)
     grads = [None] * len(params)
     delta = (p - y) / len(x)
     for layer in range(n_layers - 1, -1, -1):
@@ -88,23 +89,36 @@ def _loss_and_grads(params, x, y, dropout, rng):
             if masks[layer - 1] is not None:
                 delta = delta * masks[layer - 1]
             delta = delta * (acts[layer] > 0)
-    return loss, grads
+    return grads
+
+
+def _loss_and_grads(params, x, y, dropout, rng):
+    """The batch loss (probabilities clipped as in evaluation) together with its gradients."""
+    state = rng.bit_generator.state
+    _, _, p = _forward(params, x, dropout, rng)
+    rng.bit_generator.state = state
+    loss = float(-np.mean(np.sum(y * np.log(np.clip(p, EPS, 1 - EPS)), axis=1)))
+    return loss, _grads(params, x, y, dropout, rng)
 
 
 def _adam_epochs(x, y, params, m, v, t, epochs, tp: TrainParams, rng):
+    """Mini-batch Adam over local rows; all parameters live in one flat vector updated in place."""
+    theta, mf, vf = _flat(params), _flat(m), _flat(v)
+    views = _unflat(theta, params)
     n = len(x)
     for _ in range(epochs):
         order = rng.permutation(n)
         for start in range(0, n, tp.batch_size):
             idx = order[start : start + tp.batch_size]
-            _, grads = _loss_and_grads(params, x[idx], y[idx], tp.dropout, rng)
+            g = _flat(_grads(views, x[idx], y[idx], tp.dropout, rng))
             t += 1
             lr_t = tp.learning_rate * math.sqrt(1 - tp.beta2**t) / (1 - tp.beta1**t)
-            for j, g in enumerate(grads):
-                m[j] = tp.beta1 * m[j] + (1 - tp.beta1) * g
-                v[j] = tp.beta2 * v[j] + (1 - tp.beta2) * g * g
-                params[j] = params[j] - lr_t * m[j] / (np.sqrt(v[j]) + tp.epsilon)
-    return params, m, v, t
+            mf *= tp.beta1
+            mf += (1 - tp.beta1) * g
+            vf *= tp.beta2
+            vf += (1 - tp.beta2) * (g * g)
+            theta -= lr_t * mf / (np.sqrt(vf) + tp.epsilon)
+    return views, _unflat(mf, params), _unflat(vf, params), t
 
 
 def _flat(arrays) -> np.ndarray:
