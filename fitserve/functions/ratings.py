@@ -14,11 +14,15 @@ def on_scale(rating: Column) -> Column:
     return F.coalesce(rating.isin(RATING_SCALE), F.lit(False))
 
 
+def hash_head(text: Column) -> Column:
+    """The first 8 hex digits of md5(text), read as an unsigned 32-bit number."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
 def hash_fraction_below(text: Column, threshold: int) -> Column:
-    """True when the first 8 hex digits of md5(text), read as unsigned 32-bit, are below threshold.
+    """True when `hash_head(text)` is below threshold.
 
     The test depends on the text only, so a split built on it is the same on every run and on any
     partitioning.
     """
-    head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return head < F.lit(threshold)
+    return hash_head(text) < F.lit(threshold)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitserve.functions.ratings import hash_fraction_below
+from fitserve.functions.ratings import hash_fraction_below, hash_head
+from fitserve.operators.ids import row_positions
 from fitserve.functions.text import strip
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -23,11 +24,28 @@ def is_train(key: Column, seed: int = SPLIT_SEED, threshold: int = HALF) -> Colu
     return hash_fraction_below(F.concat(F.lit(f"{seed}:"), key.cast("string")), threshold)
 
 
-def split_train_test(specimens: DataFrame, key: str = "specimen_id", seed: int = SPLIT_SEED) -> DataFrame:
-    """Each row's half, 'train' or 'test', from a seeded hash of its id."""
-    return specimens.select(
-        key, F.when(is_train(F.col(key), seed), "train").otherwise("test").alias("split")
-    )
+def split_train_test(
+    specimens: DataFrame,
+    key: str = "specimen_id",
+    seed: int = SPLIT_SEED,
+    train_size: float = 0.5,
+    exact: bool = False,
+) -> DataFrame:
+    """Each row's half, 'train' or 'test', from a seeded hash of its (unique) id.
+
+    By default a row is in training when its hash falls in the lowest `train_size` of the hash
+    range, so the split needs no shuffle and about that share of rows lands in training. With
+    `exact`, rows are ranked by (hash, id) and exactly floor(n * train_size) go to training.
+    """
+    text = F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))
+    if not exact:
+        threshold = int(train_size * 2**32)
+        return specimens.select(
+            key, F.when(hash_fraction_below(text, threshold), "train").otherwise("test").alias("split")
+        )
+    ranked = row_positions(specimens.select(key, hash_head(text).alias("_h")), ["_h", key])
+    cut = int(specimens.count() * train_size)
+    return ranked.select(key, F.when(F.col("position") < cut, "train").otherwise("test").alias("split"))
 
 
 SPLIT_TRAIN_TEST_SQL = """

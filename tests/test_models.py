@@ -180,3 +180,16 @@ def test_fold_in_matches_numpy(spark, sf001):
         u = np.linalg.solve(v.T @ v + 0.1 * len(sub) * np.eye(8), v.T @ sub.rating.to_numpy())
         assert got[uid][0] == len(sub)
         assert np.allclose(got[uid][1], u, rtol=1e-9, atol=1e-12)
+
+
+def test_exact_split_sizes(spark, sf001):
+    sp = read_table(spark, sf001, "specimens")
+    n = sp.count()
+    for size in (0.5, 0.3):
+        got = {r.split: r["count"] for r in labels.split_train_test(sp, train_size=size, exact=True).groupBy("split").count().collect()}
+        assert got["train"] == int(n * size) and got["train"] + got["test"] == n
+    rough = labels.split_train_test(sp)
+    exact = labels.split_train_test(sp, exact=True)
+    # Both rank by the same hash, so they disagree only near the cut.
+    diff = rough.join(exact.withColumnRenamed("split", "e"), "specimen_id").where("split <> e").count()
+    assert diff <= abs(rough.where("split = 'train'").count() - int(n * 0.5))
