@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitserve.session import new_run_dir
+
 HLL_LG_K = 12
 MEDIAN_ACCURACY = 1000
 HEAVY_COUNTERS = 2000
@@ -68,25 +70,33 @@ def _misra_gries(batches, counters: int):
     yield out
 
 
-def approx_heavy_movies(ratings: DataFrame, support: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
+def approx_heavy_movies(
+    ratings: DataFrame, support: float = 0.01, counters: int = HEAVY_COUNTERS, workdir: str | None = None
+) -> DataFrame:
     """Movies with at least `support` of the non-null ratings, and their estimated counts.
 
     Reports every movie whose estimate reaches `support - 1/(counters+1)` of N, which includes
-    every true heavy hitter and, with 2000 counters, no movie below 0.9 of the support.
+    every true heavy hitter and, with 2000 counters, no movie below 0.9 of the support. The
+    per-task summaries (at most `counters` rows each) are written once to `workdir` (a fresh
+    folder under the shared folder by default), so the ratings are read in a single pass.
     """
-    summaries = (
+    spark = ratings.sparkSession
+    workdir = workdir or new_run_dir(spark, "heavy-movies")
+    schema = "movie_id long, count long, rows long"
+    (
         ratings.where(F.col("rating").isNotNull())
         .select("movie_id")
-        .mapInPandas(lambda it: _misra_gries(it, counters), "movie_id long, count long, rows long")
+        .mapInPandas(lambda it: _misra_gries(it, counters), schema)
         .withColumn("_task", F.spark_partition_id())
-        .cache()
+        .write.mode("overwrite")
+        .parquet(workdir)
     )
+    summaries = spark.read.schema(schema + ", _task int").parquet(workdir)
     total = summaries.groupBy("_task").agg(F.max("rows").alias("rows")).agg(F.sum("rows")).first()[0] or 0
     threshold = total * (support - 1.0 / (counters + 1))
-    result = (
+    return (
         summaries.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(F.sum("count").alias("est_ratings"))
         .where(F.col("est_ratings") >= F.lit(threshold))
     )
-    return result
