@@ -83,11 +83,6 @@ def ingested_ratings(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schema + ", batch bigint").parquet(path).select(*ACCEPTED_COLUMNS)
 
 
-def as_history_rows(ingested: DataFrame) -> DataFrame:
-    """Ingested ratings in the history's shape; the post time is the rating time."""
-    return ingested.select("user_id", "movie_id", "rating", F.col("posted_at").alias("rated_at"))
-
-
 STATS_SCHEMA = "movie_id bigint, ratings bigint, rating_sum double"
 
 

@@ -148,3 +148,17 @@ def test_stream_picks_up_new_model_versions(spark, tmp_path):
     run()
     got = {r.request_id: (r.label, r.model_version) for r in spark.read.parquet(os.path.join(out, "answers")).collect()}
     assert got == {1: ("first", 0), 2: ("second", 1)}
+
+
+def test_build_reads_ingested_ratings(spark, sf0001, tmp_path):
+    from fitserve.plans.config import movie_service
+    from fitserve.plans.recommender import all_ratings
+
+    posts = read_table(spark, sf0001, "rating_posts")
+    store, ckpt, source = (str(tmp_path / n) for n in ("ingest", "ckpt", "source"))
+    posts.coalesce(1).write.parquet(source)
+    post_stream.ingest_rating_posts(_stream(spark, posts.schema, source), store, ckpt).awaitTermination()
+    config = movie_service(str(tmp_path / "movies"))
+    base = all_ratings(spark, sf0001, config).count()
+    config.extra_ratings = [os.path.join(store, "ratings")]
+    assert all_ratings(spark, sf0001, config).count() == base + post_stream.ingested_ratings(spark, store).count()
