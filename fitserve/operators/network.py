@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitserve.operators.labels import MEASUREMENTS, normalized_label, usable
+from fitserve.operators.labels import MEASUREMENTS, is_train, normalized_label, usable
 
 # Probabilities are clipped to [EPS, 1 - EPS] before the logarithm of the cross-entropy.
 EPS = 1e-7
@@ -80,38 +80,40 @@ class Network:
         return h
 
 
-def _affine(inputs: list[Column], w: np.ndarray, b: np.ndarray, dst: int) -> Column:
-    acc = F.lit(float(b[dst]))
-    for src, x in enumerate(inputs):
-        acc = acc + x * F.lit(float(w[src, dst]))
-    return acc
+def _num(value: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"({float(value)!r}D)"
+
+
+def _affine_sql(inputs: list[str], w: np.ndarray, b: np.ndarray, dst: int) -> str:
+    terms = [_num(b[dst])] + [f"`{x}` * {_num(w[src, dst])}" for src, x in enumerate(inputs)]
+    return " + ".join(terms)
 
 
 def with_probabilities(net: Network, df: DataFrame, features: list[Column]) -> DataFrame:
-    """Add `_p0.._p{C-1}`, the class probabilities of each row's features."""
-    keep = [F.col(c) for c in df.columns]
-    current = df.select(*keep, *[f.alias(f"_x{i}") for i, f in enumerate(features)])
+    """Add `_p0.._p{C-1}`, the class probabilities of each row's features.
+
+    Each layer is one projection whose unit expressions are written as SQL text, so building the
+    plan costs one call per layer however many weights there are; Spark compiles the literal
+    weights into the generated code of the stage.
+    """
+    keep = [f"`{c}`" for c in df.columns]
+    current = df.select(*[F.col(c) for c in df.columns], *[f.alias(f"_x{i}") for i, f in enumerate(features)])
     names = [f"_x{i}" for i in range(len(features))]
     for layer, (w, b, act) in enumerate(net.layers):
-        inputs = [F.col(n) for n in names]
         out_names = [f"_h{layer}_{j}" for j in range(w.shape[1])]
-        units = [_affine(inputs, w, b, j) for j in range(w.shape[1])]
+        units = [_affine_sql(names, w, b, j) for j in range(w.shape[1])]
         if act == "relu":
-            units = [F.greatest(u, F.lit(0.0)) for u in units]
-        current = current.select(*keep, *[u.alias(n) for u, n in zip(units, out_names)])
+            units = [f"greatest({u}, 0.0D)" for u in units]
+        current = current.selectExpr(*keep, *[f"{u} AS `{n}`" for u, n in zip(units, out_names)])
         names = out_names
         if act == "softmax":
-            zs = [F.col(n) for n in names]
-            current = current.withColumn("_zmax", F.greatest(*zs) if len(zs) > 1 else zs[0])
-            current = current.select(
-                *keep, *[F.exp(F.col(n) - F.col("_zmax")).alias(f"_e{j}") for j, n in enumerate(names)]
-            )
-            total = F.lit(0.0)
-            for j in range(len(names)):
-                total = total + F.col(f"_e{j}")
-            current = current.withColumn("_esum", total).select(
-                *keep, *[(F.col(f"_e{j}") / F.col("_esum")).alias(f"_p{j}") for j in range(len(names))]
-            )
+            zmax = f"greatest({', '.join(f'`{n}`' for n in names)})" if len(names) > 1 else f"`{names[0]}`"
+            current = current.selectExpr(*keep, *[f"`{n}`" for n in names], f"{zmax} AS `_zmax`")
+            current = current.selectExpr(*keep, *[f"exp(`{n}` - `_zmax`) AS `_e{j}`" for j, n in enumerate(names)])
+            total = " + ".join(f"`_e{j}`" for j in range(len(names)))
+            current = current.selectExpr(*keep, *[f"`_e{j}`" for j in range(len(names))], f"({total}) AS `_esum`")
+            current = current.selectExpr(*keep, *[f"`_e{j}` / `_esum` AS `_p{j}`" for j in range(len(names))])
             names = [f"_p{j}" for j in range(len(names))]
     return current
 
@@ -149,8 +151,6 @@ def predict_class(net: Network, specimens: DataFrame) -> DataFrame:
 
 def scored_test_rows(net: Network, specimens: DataFrame, train_flag: bool = False) -> DataFrame:
     """Usable rows of one half with `actual`, `predicted` and `p_true` (clipped; EPS when unknown)."""
-    from fitserve.operators.labels import is_train
-
     rows = usable(specimens).where(is_train(F.col("specimen_id")) == F.lit(train_flag))
     scored = with_probabilities(
         net,
