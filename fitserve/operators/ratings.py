@@ -52,14 +52,30 @@ WHERE r.rating IS NULL OR r.rating NOT IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5
 """
 
 
+# A null rating time sorts before every real one: 2^58 microseconds is about 9,000 years.
+_NO_TIME = -(1 << 58)
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie: latest `rated_at` (null earliest), then highest."""
-    latest = F.max(F.struct("rated_at", "rating")).alias("_latest")
-    return (
+    """Each user's current rating of each movie: latest `rated_at` (null earliest), then highest.
+
+    Time and rating are packed into one ordered bigint (microseconds * 16 + twice the rating,
+    which is 1..10 on the star scale), so the choice is a `max` over a bigint: a hash aggregate
+    with map-side partial aggregation rather than a sort of the whole history.
+    """
+    micros = F.coalesce(F.unix_micros("rated_at"), F.lit(_NO_TIME))
+    packed = micros * 16 + (F.col("rating") * 2).cast("bigint")
+    best = (
         valid_ratings(ratings)
         .groupBy("user_id", "movie_id")
-        .agg(latest)
-        .select("user_id", "movie_id", "_latest.rating", "_latest.rated_at")
+        .agg(F.max(packed).alias("_best"))
+    )
+    when = F.shiftright(F.col("_best"), 4)
+    return best.select(
+        "user_id",
+        "movie_id",
+        (F.col("_best").bitwiseAND(F.lit(15)) / 2.0).alias("rating"),
+        F.when(when != F.lit(_NO_TIME), F.timestamp_micros(when)).alias("rated_at"),
     )
 
 
