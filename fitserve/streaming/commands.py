@@ -62,11 +62,15 @@ class CommandState:
         return self._read("builds", LOG_SCHEMA).select("channel", "version").distinct()
 
 
-def _build_once(state: CommandState, builders: dict[str, Builder], channel: str, version: int) -> None:
-    if (channel, version) in state.built():
+def _build_once(
+    state: CommandState, builders: dict[str, Builder], channel: str, version: int, built: set[tuple[str, int]]
+) -> None:
+    """Build one version unless the log already has it; `built` is the log as read for this batch."""
+    if (channel, version) in built:
         return
     builders[channel](version)
     state.log_build(channel, version)
+    built.add((channel, version))
 
 
 def retrain_on_commands(
@@ -80,9 +84,10 @@ def retrain_on_commands(
     spark = commands.sparkSession
     state = CommandState(spark, state_root)
     stopped = state.stopped()
+    built = state.built()
     for channel in builders:
         if channel not in stopped:
-            _build_once(state, builders, channel, 0)
+            _build_once(state, builders, channel, 0, built)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (
@@ -91,13 +96,16 @@ def retrain_on_commands(
             .orderBy("seq")
             .collect()
         )
+        if not rows:
+            return
         stopped_now = state.stopped()
+        built_now = state.built()
         for r in rows:
             channel = r["channel"]
             if channel in stopped_now:
                 continue
             if r["data"] == BUILD:
-                _build_once(state, builders, channel, int(r["seq"]))
+                _build_once(state, builders, channel, int(r["seq"]), built_now)
             elif r["data"] == KILL:
                 state.stop(channel, int(r["seq"]))
                 stopped_now.add(channel)
