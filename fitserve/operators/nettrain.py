@@ -133,6 +133,15 @@ def _unflat(vec: np.ndarray, like) -> list[np.ndarray]:
     return out
 
 
+# Each training partition gets at least this many rows, so averaged local steps stay meaningful.
+MIN_ROWS_PER_PARTITION = 1000
+
+
+def _partitions_for(n_rows: int, parallelism: int) -> int:
+    """One partition per core, but none smaller than MIN_ROWS_PER_PARTITION rows."""
+    return max(1, min(max(parallelism, 1), n_rows // MIN_ROWS_PER_PARTITION))
+
+
 def train_classifier(train: DataFrame, classes: list[str], tp: TrainParams = TrainParams()) -> Network:
     """Fit a ReLU network with dropout and a softmax output on `features`, `label` rows.
 
@@ -140,7 +149,6 @@ def train_classifier(train: DataFrame, classes: list[str], tp: TrainParams = Tra
     `specimen_id`, so the result does not depend on the input's own partitioning.
     """
     spark = train.sparkSession
-    n_parts = tp.partitions or max(spark.sparkContext.defaultParallelism, 1)
     n_classes = len(classes)
     width = len(train.select("features").first()["features"])
     shapes = _shapes(width, tp.hidden, n_classes)
@@ -149,13 +157,11 @@ def train_classifier(train: DataFrame, classes: list[str], tp: TrainParams = Tra
     v = [np.zeros_like(p) for p in params]
     t = 0
     idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
-    rows = (
-        train.select("specimen_id", F.col("features").cast("array<double>").alias("features"), idx.cast("int").alias("y"))
-        .where(F.col("y") >= 0)
-        .repartition(n_parts, "specimen_id")
-        .sortWithinPartitions("specimen_id")
-    )
-    rows = rows.cache()
+    labeled = train.select(
+        "specimen_id", F.col("features").cast("array<double>").alias("features"), idx.cast("int").alias("y")
+    ).where(F.col("y") >= 0)
+    n_parts = tp.partitions or _partitions_for(labeled.count(), spark.sparkContext.defaultParallelism)
+    rows = labeled.repartition(n_parts, "specimen_id").sortWithinPartitions("specimen_id").cache()
     rows.count()
     rounds = max(1, min(tp.rounds, tp.epochs))
     per_round = [tp.epochs // rounds + (1 if r < tp.epochs % rounds else 0) for r in range(rounds)]
