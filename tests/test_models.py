@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fitserve.operators import als, labels, network, nettrain
 from fitserve.operators.factors import FactorModel, fold_in_users
