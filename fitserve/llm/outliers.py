@@ -149,3 +149,10 @@ def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int =
     names = [c for c in stats.columns if c not in [f"_{f}" for f in FEATURES]]
     judged = measured.select(*names, "distance", (F.col("distance") <= limit).alias("kept"))
     return judged.unionByName(stats.where("base_failed").select(*names, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
+
+
+def drop_outliers(documents: DataFrame) -> DataFrame:
+    """The documents that `judge_documents` keeps, columns unchanged. Rows without doc_id stay."""
+    rejected = judge_documents(documents).where("not kept").select("doc_id").distinct()
+    rejected = write_table(rejected, new_run_dir(documents.sparkSession, "outliers"))
+    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
