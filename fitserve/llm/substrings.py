@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fitserve.llm.tokens import words
 
 _BASE = 0x9E3779B97F4A7C15
+_COPY = 40  # a place is a word's number in its text, plus the row's number among those of one doc_id times 2**40
 _LETTERS = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)  # a random number for each byte
 
 
@@ -70,90 +71,116 @@ def passage_hashes(hashed: np.ndarray, length: int, at: np.ndarray | None = None
     return _run_hashes(hashed, at, at + length) if len(at) else np.zeros(0, np.uint64)
 
 
+def _slide(values: np.ndarray, span: int, take) -> np.ndarray:
+    """`take` (np.minimum or np.maximum) over every `span` neighbouring values."""
+    width = 1
+    while width < span:
+        step = min(width, span - width)
+        values, width = take(values[: len(values) - step], values[step:]), width + step
+    return values
+
+
 def smallest_of_each(hashes: np.ndarray, span: int) -> np.ndarray:
     """Places of the hashes that are the smallest of some `span` neighbours; equal passages give equal places."""
     if len(hashes) < span:
         return np.zeros(0, np.int64)
-
-    def slide(values: np.ndarray, take) -> np.ndarray:
-        width = 1
-        while width < span:
-            step = min(width, span - width)
-            values, width = take(values[: len(values) - step], values[step:]), width + step
-        return values
-
     edge = np.zeros(span - 1, np.uint64)
-    return np.nonzero(hashes == slide(np.concatenate([edge, slide(hashes, np.minimum), edge]), np.maximum))[0]
+    lowest = np.concatenate([edge, _slide(hashes, span, np.minimum), edge])
+    return np.nonzero(hashes == _slide(lowest, span, np.maximum))[0]
 
 
 def _phrases(documents: DataFrame, bounds: np.ndarray, window: int, phrase: int) -> DataFrame:
-    """One place (doc_id, copy and start) of each phrase taken in a batch and shard, and whether there are more."""
+    """One place of each phrase taken in a batch and shard, and whether there are more. Of equal texts in a batch one is read."""
 
     def run(batches):
         for batch in batches:
-            parts = []
-            for doc_id, copy, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copy", "text"))):
+            parts, seen = [], set()
+            rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copy", "text")))
+            for doc_id, copy, text in sorted(rows, key=lambda row: row[:2]):  # so that only later copies are left out
+                if text in seen:
+                    continue
+                seen.add(text)
                 hashes = passage_hashes(word_hashes(words(text)), phrase)
                 at = smallest_of_each(hashes, window - phrase + 1)
-                parts.append((hashes[at].view(np.int64), np.full(len(at), doc_id), np.full(len(at), copy), at))
+                parts.append((hashes[at].view(np.int64), np.full(len(at), doc_id), at + (copy << _COPY)))
             if parts:
-                found = pd.DataFrame(dict(zip(("hash", "doc_id", "copy", "start"), map(np.concatenate, zip(*parts)))))
+                found = pd.DataFrame(dict(zip(("hash", "doc_id", "place"), map(np.concatenate, zip(*parts)))))
                 keys = [found["hash"], np.searchsorted(bounds, found["doc_id"], side="right")]
-                found["more"] = found.groupby(keys)["start"].transform("size") > 1
+                found["more"] = found.groupby(keys)["place"].transform("size") > 1
                 found = found[~pd.DataFrame(dict(enumerate(keys))).duplicated().to_numpy()]
                 yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
-    return documents.mapInArrow(run, "hash long, doc_id long, copy long, start long, more boolean")
+    return documents.mapInArrow(run, "hash long, doc_id long, place long, more boolean")
 
 
-def _search_shard(texts: pd.DataFrame, repeated: pd.DataFrame, window: int, phrase: int) -> pd.DataFrame:
-    """The passages of a shard that contain a repeated phrase.
+def _later_copies(documents: DataFrame) -> DataFrame:
+    """Rows whose whole text an earlier row has: doc_id and place, with start -1."""
+    prints = documents.select("doc_id", "copy", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    order = F.struct("doc_id", "copy")
+    first = prints.groupBy("a", "b").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = prints.join(first, ["a", "b"]).where(order > F.col("first"))
+    return later.select("doc_id", (F.shiftleft("copy", _COPY) - 1).alias("place"))
 
-    `repeated` gives one place of each phrase; the automaton finds all of them. A passage's first
-    occurrence in the shard has a row with its hash. Later ones are surely repeats; neighbouring
-    ones share a row without a hash, with their first start and their number.
+
+def _search_shard(texts: pd.DataFrame, places: pd.DataFrame, window: int, phrase: int) -> pd.DataFrame:
+    """The passages of a shard whose phrase is repeated.
+
+    `places` gives one place of each repeated phrase; the automaton finds all of them. A passage's
+    first occurrence in the shard has a row with its hash as key, and n = 0. Later ones are surely
+    repeats; n neighbouring ones share a row. So do all passages of a later copy of a whole text,
+    which `places` marks by the start -1.
     """
-    columns = ["hash", "doc_id", "copy", "start", "n"]
     texts = texts.sort_values(["doc_id", "copy"]).reset_index(drop=True)
-    places = repeated.groupby(["doc_id", "copy"])["start"].agg(list).to_dict() if len(repeated) else {}
+    starts = (places["place"] + 1) % (1 << _COPY) - 1
+    copies = (places["place"] + 1) // (1 << _COPY)
+    known = starts.groupby([places["doc_id"], copies]).agg(list).to_dict() if len(places) else {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for key, text in zip(zip(texts["doc_id"], texts["copy"]), texts["text"]) if places else ():
-        if key in places:
+    keys = list(zip(texts["doc_id"], texts["copy"]))
+    for key, text in zip(keys, texts["text"]):
+        at = [x for x in known.get(key, ()) if x >= 0]
+        if at:
             found = words(text)
-            for start in places[key]:
+            for start in at:
                 automaton.add_word(f" {' '.join(found[start : start + phrase])} ")
-    if not len(automaton):
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in columns})
-    automaton.make_automaton()
-    parts = []
-    for row, text in enumerate(texts["text"]):
+    if len(automaton):
+        automaton.make_automaton()
+    none = np.zeros(0, np.int64)
+    parts, runs = [(none, none, none)], [(none, none, none)]
+    for row, (key, text) in enumerate(zip(keys, texts["text"])):
         found = words(text)
-        if len(found) < window:
+        n = len(found) - window + 1
+        if n < 1:
+            continue
+        if -1 in known.get(key, ()):
+            runs.append(([row], [0], [n]))
             continue
-        ends = np.fromiter((end for end, _ in automaton.iter(f" {' '.join(found)} ")), np.int64)
+        ends = np.fromiter((end for end, _ in automaton.iter(f" {' '.join(found)} ")), np.int64) if len(automaton) else none
         if not len(ends):
             continue
-        # A match ends at the space after its last word; the k-th word ends k spaces and all letters before it further on.
+        # A match ends at the space after its last word; k words and their spaces take up the sum of k lengths and k.
         last = np.searchsorted(np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1), ends)
-        near = np.zeros(len(found) + 1, np.int64)
-        np.add.at(near, np.maximum(0, last + 1 - window), 1)
-        np.add.at(near, last - phrase + 2, -1)
-        at = np.nonzero(np.cumsum(near)[: len(found) - window + 1])[0]
-        parts.append((passage_hashes(word_hashes(found), window, at).view(np.int64), np.full(len(at), row), at))
-    if not parts:
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in columns})
+        hashed = word_hashes(found)
+        phrases = passage_hashes(hashed, phrase)
+        repeated = np.full(len(phrases), np.iinfo(np.uint64).max)
+        repeated[last - phrase + 1] = phrases[last - phrase + 1]
+        span = window - phrase + 1
+        at = np.nonzero(_slide(repeated, span, np.minimum) == _slide(phrases, span, np.minimum))[0]
+        parts.append((passage_hashes(hashed, window, at).view(np.int64), np.full(len(at), row), at))
     hashes, rows, starts = map(np.concatenate, zip(*parts))
     first = np.zeros(len(hashes), bool)
     first[np.unique(hashes, return_index=True)[1]] = True
-    rows_again, starts_again = rows[~first], starts[~first]
-    opens = np.nonzero(np.diff(rows_again, prepend=-1) | (np.diff(starts_again, prepend=-1) != 1))[0]
-    row = np.concatenate([rows[first], rows_again[opens]])
+    again, at = rows[~first], starts[~first]
+    opens = np.nonzero((np.diff(again, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))[0]
+    runs.append((again[opens], at[opens], np.diff(np.append(opens, len(again)))))
+    run_rows, run_starts, run_sizes = (np.concatenate(x).astype(np.int64) for x in zip(*runs))
+    row = np.concatenate([rows[first], run_rows])
+    doc_id = texts["doc_id"].to_numpy(np.int64)[row]
+    place = np.concatenate([starts[first], run_starts]) + (texts["copy"].to_numpy(np.int64)[row] << _COPY)
+    # A run's key only has to spread the runs.
+    spread = (doc_id[len(row) - len(run_rows) :] * 1_000_003 + run_starts).view(np.uint64) * np.uint64(_BASE)
     return pd.DataFrame({
-        "hash": pd.array(np.concatenate([hashes[first], np.zeros(len(opens), np.int64)]), "Int64"),
-        "doc_id": texts["doc_id"].to_numpy()[row],
-        "copy": texts["copy"].to_numpy()[row],
-        "start": np.concatenate([starts[first], starts_again[opens]]),
-        "n": np.concatenate([np.zeros(first.sum(), np.int64), np.diff(np.append(opens, len(rows_again)))]),
+        "key": np.concatenate([hashes[first], spread.view(np.int64)]), "doc_id": doc_id, "place": place,
+        "n": np.concatenate([np.zeros(first.sum(), np.int64), run_sizes]),
     })
 
 
@@ -188,27 +215,30 @@ def remove_repeats(documents: DataFrame, window: int = 20, phrase: int = 6, shar
 
     taken = Window.partitionBy("hash")
     repeated = _phrases(known, bounds, window, phrase).withColumn("times", F.count(F.lit(1)).over(taken)).withColumn("any", F.max("more").over(taken))
-    repeated = repeated.where("times > 1 or any").select("doc_id", "copy", "start").mapInArrow(deal, "shard long, doc_id long, copy long, start long")
+    places = repeated.where("times > 1 or any").select("doc_id", "place").unionByName(_later_copies(known))
+    places = places.mapInArrow(deal, "shard long, doc_id long, place long")
     dealt = known.mapInArrow(deal, "shard long, doc_id long, text string, copy long")
-    found = dealt.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInPandas(
-        lambda shard, places: _search_shard(shard, places, window, phrase), "hash long, doc_id long, copy long, start long, n long")
-    # Repeats known within their shard are no group of their own: each is spread by its place.
-    key = F.when(F.col("n") > 0, F.xxhash64("doc_id", "copy", "start")).otherwise(F.col("hash"))
-    earlier = Window.partitionBy("key", F.col("n") > 0).orderBy("doc_id", "copy", "start")
-    again = found.withColumn("key", key).withColumn("place", F.row_number().over(earlier)).where("n > 0 or place > 1")
-    cuts = again.groupBy("doc_id").agg(F.collect_list(F.struct("copy", "start", F.greatest("n", F.lit(1)).alias("n"))).alias("cuts"))
+    found = dealt.groupBy("shard").cogroup(places.groupBy("shard")).applyInPandas(
+        lambda shard, marks: _search_shard(shard, marks, window, phrase), "key long, doc_id long, place long, n long")
+    # Runs come last within a key, so one that happens to share a passage's key doesn't count as earlier.
+    earlier = Window.partitionBy("key").orderBy(F.when(F.col("n") > 0, 1).otherwise(0), "doc_id", "place")
+    again = found.withColumn("nth", F.row_number().over(earlier)).where("n > 0 or nth > 1")
+    again = again.select("doc_id", "place", F.greatest("n", F.lit(1)).alias("n"))
+    # Both lists are filled row by row, so their entries belong together.
+    cuts = again.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("sizes"))
 
     def cut(batches):
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, copy, runs in zip(batch.column("text").to_pylist(), batch.column("copy").to_pylist(), batch.column("cuts")):
+            for text, copy, places, sizes in zip(batch.column("text").to_pylist(), batch.column("copy").to_pylist(), batch.column("places"), batch.column("sizes")):
                 found = words(text)
                 stays = np.ones(len(found), bool)
-                if runs.is_valid:
-                    mine, start, n = (runs.values.field(i).to_numpy() for i in range(3))
+                if places.is_valid:
+                    start, n = places.values.to_numpy() - (copy << _COPY), sizes.values.to_numpy()
+                    mine = (start >= 0) & (start < 1 << _COPY)
                     edges = np.zeros(len(found) + 1, np.int64)
-                    np.add.at(edges, start[mine == copy], 1)
-                    np.add.at(edges, (start + n + window - 1)[mine == copy], -1)
+                    np.add.at(edges, start[mine], 1)
+                    np.add.at(edges, (start + n + window - 1)[mine], -1)
                     stays = np.cumsum(edges)[:-1] == 0
                 kept.append(" ".join(compress(found, stays.tolist())))
                 n_words.append(len(found))
