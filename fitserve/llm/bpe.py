@@ -36,7 +36,7 @@ def byte_letters() -> dict[str, int]:
 class Transitions(dict):
     """The transitions looked up so far: for `last * size + token`, whether that arc exists."""
 
-    def __init__(self, automaton: TokenAutomaton, limit: int = 1_000_000):
+    def __init__(self, automaton: TokenAutomaton, limit: int = 400_000):
         super().__init__()
         self.automaton, self.size, self.limit = automaton, len(automaton.born), limit
 
@@ -151,8 +151,9 @@ class ByteCodec:
         merges = [tuple(map(plain, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
         self.automaton = TokenAutomaton(vocabulary, merges)
         self.special = special
-        self.labels = {i: x.encode("latin-1") for x, i in vocabulary.items()} | {i: x.encode() for x, i in special.items()}
-        self.words = ChunkIds(self._word)
+        labels = {i: x.encode("latin-1") for x, i in vocabulary.items()} | {i: x.encode() for x, i in special.items()}
+        self.labels = [labels.get(i, b"") for i in range(max(labels) + 1)]
+        self.words = ChunkIds(self._word, limit=300_000)
         self.chunks = ChunkIds(lambda chunk: array("I", self.words.of(_WORDS(chunk))))
 
     def _word(self, word: str) -> list[int]:

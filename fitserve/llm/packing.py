@@ -9,7 +9,9 @@ among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
 
@@ -23,6 +25,7 @@ from fitserve.llm.tokens import ChunkIds, words
 from fitserve.plans.outputs import write_table
 from fitserve.session import new_run_dir
 
+_SIGNS = re.compile(r"([A-Za-z]+)([.,!?;:#$%&*]+)")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
 
@@ -34,9 +37,21 @@ def _encoder(path: str) -> ChunkIds:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    if len(tokenizer.encode("a b", add_special_tokens=False)) != 2 * len(tokenizer.encode("a", add_special_tokens=False)):
-        raise ValueError(f"{path} gives white space tokens of its own, so words can't be encoded one by one")
-    return ChunkIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    whole, parts = (["Ab. cd!"], ["ab", ".", "cd", "!"])
+    if len({tuple(i for x in texts for i in tokenizer.encode(x, add_special_tokens=False).ids) for texts in (whole, parts)}) > 1:
+        raise ValueError(f"{path} doesn't drop white space and case, so words can't be encoded one by one")
+
+    def encode(word: str):
+        # Letters and the signs after them are always tokens of their own, and letters are put in lower case.
+        parts = _SIGNS.fullmatch(word)
+        if parts:
+            return array("I", known.of((parts[1].lower(), parts[2])))
+        if word.isascii() and word.isalpha() and not word.islower():
+            return array("I", known[word.lower()])
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    known = ChunkIds(encode)
+    return known
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:

@@ -27,7 +27,7 @@ class ChunkIds(dict):
     store starts afresh, and chunks over `longest` characters are never stored, so memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 600_000, longest: int = 60):
+    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 400_000, longest: int = 60):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
