@@ -97,6 +97,8 @@ def robust_distance(rows: DataFrame, groups: list[str], features: list[str], flo
     keys = [f"_g{i}" for i in range(len(groups))]
     data = rows.select(*keys, *(F.col(f).alias(n) for f, n in zip(features, names)))
     medians = data.groupBy(keys).agg(*(F.percentile_approx(n, 0.5, 1000).alias(f"c{i}") for i, n in enumerate(names)))
+    # Groups' values are written before they are joined: Spark then sends them to the rows, and doesn't gather a group's rows.
+    medians = write_table(medians, new_run_dir(rows.sparkSession, "medians"))
     off = data.join(medians, keys).groupBy(keys).agg(
         *(F.first(f"c{i}").alias(f"c{i}") for i in range(p)),
         *(F.percentile_approx(F.abs(F.col(n) - F.col(f"c{i}")), 0.5, 1000).alias(f"d{i}") for i, n in enumerate(names)),
@@ -111,6 +113,7 @@ def robust_distance(rows: DataFrame, groups: list[str], features: list[str], flo
         model = write_table(model, new_run_dir(rows.sparkSession, "robust-centres"))
         measured = data.join(model, keys).select(*keys, *names, distance(names).alias("_d"))
         cut = measured.groupBy(keys).agg(F.percentile_approx("_d", share, 1000).alias("_cut"))
+        cut = write_table(cut, new_run_dir(rows.sparkSession, "distance-cuts"))
         close = measured.join(cut, keys).where("_d <= _cut")
         sums = close.groupBy(keys).agg(*(F.avg(n).alias(f"c{i}") for i, n in enumerate(names)), *(
             F.covar_pop(names[i], names[j]).alias(f"v{i}{j}") for i in range(p) for j in range(i + 1)))
