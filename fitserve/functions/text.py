@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal: digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An optionally signed decimal with an optional exponent, as feature strings allow.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Outer white space, carriage returns, tabs and line feeds included (Java's \s).
-_OUTER_SPACE = r"^\s+|\s+$"
+_OUTER_SPACE = r"^\s+|\s+\z"
 
 
 def strip(col: Column) -> Column:
@@ -38,16 +38,3 @@ def as_integer(col: Column) -> Column:
 def as_decimal(col: Column) -> Column:
     """The field as double when it is a plain decimal number, else null."""
     return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
-
-
-def as_number(col: Column) -> Column:
-    """The field as double when it is a decimal number, exponent allowed, else null."""
-    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast("double"))
-
-
-def is_integer(col: Column) -> Column:
-    return as_integer(col).isNotNull()
-
-
-def is_decimal(col: Column) -> Column:
-    return as_decimal(col).isNotNull()

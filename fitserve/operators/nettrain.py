@@ -26,6 +26,9 @@ from fitserve.operators.network import EPS, Network
 
 @dataclass
 class TrainParams:
+    """Training settings. At most `max_rows` rows are used, those whose id has the smallest hash, in
+    `partitions` parts trained side by side; the network depends on both, but not on the cluster."""
+
     hidden: tuple[int, ...] = (16, 16)
     dropout: float = 0.2
     epochs: int = 100
@@ -36,7 +39,8 @@ class TrainParams:
     epsilon: float = 1e-8
     seed: int = 1201
     rounds: int = 10
-    partitions: int | None = None
+    partitions: int = 4
+    max_rows: int = 40_000
 
 
 def _shapes(n_in: int, hidden: tuple[int, ...], n_out: int) -> list[tuple[int, int]]:
@@ -133,15 +137,6 @@ def _unflat(vec: np.ndarray, like) -> list[np.ndarray]:
     return out
 
 
-# Each training partition gets at least this many rows, so averaged local steps stay meaningful.
-MIN_ROWS_PER_PARTITION = 1000
-
-
-def _partitions_for(n_rows: int, parallelism: int) -> int:
-    """One partition per core, but none smaller than MIN_ROWS_PER_PARTITION rows."""
-    return max(1, min(max(parallelism, 1), n_rows // MIN_ROWS_PER_PARTITION))
-
-
 def train_classifier(train: DataFrame, classes: list[str], tp: TrainParams = TrainParams()) -> Network:
     """Fit a ReLU network with dropout and a softmax output on `features`, `label` rows.
 
@@ -160,8 +155,8 @@ def train_classifier(train: DataFrame, classes: list[str], tp: TrainParams = Tra
     labeled = train.select(
         "specimen_id", F.col("features").cast("array<double>").alias("features"), idx.cast("int").alias("y")
     ).where(F.col("y") >= 0)
-    n_parts = tp.partitions or _partitions_for(labeled.count(), spark.sparkContext.defaultParallelism)
-    rows = labeled.repartition(n_parts, "specimen_id").sortWithinPartitions("specimen_id").cache()
+    labeled = labeled.orderBy(F.xxhash64("specimen_id"), "specimen_id").limit(tp.max_rows)
+    rows = labeled.repartition(tp.partitions, "specimen_id").sortWithinPartitions("specimen_id").cache()
     rows.count()
     rounds = max(1, min(tp.rounds, tp.epochs))
     per_round = [tp.epochs // rounds + (1 if r < tp.epochs % rounds else 0) for r in range(rounds)]
@@ -202,7 +197,3 @@ def train_classifier(train: DataFrame, classes: list[str], tp: TrainParams = Tra
     acts = ["relu"] * len(tp.hidden) + ["softmax"]
     layers = [(params[2 * i], params[2 * i + 1], acts[i]) for i in range(len(shapes))]
     return Network(layers, list(classes))
-
-
-def parameter_rows(net: Network) -> list[tuple[int, int, int, float]]:
-    return [(layer, src, dst, w) for layer, src, dst, w, _ in net.long_rows()]

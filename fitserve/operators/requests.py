@@ -14,7 +14,7 @@ def parse_features(requests: DataFrame, col: str = "feature_str") -> DataFrame:
     """`numbers` (doubles in order) and their count `n`; a malformed request gets null and 0."""
     fields = split_fields(F.col(col))
     ok = F.forall(fields, lambda x: x.rlike(NUMBER_PATTERN))
-    numbers = F.when(ok, F.transform(fields, lambda x: x.cast("double")))
+    numbers = F.when(ok, F.transform(fields, lambda x: x.try_cast("double")))
     return requests.select(
         "request_id",
         numbers.alias("numbers"),

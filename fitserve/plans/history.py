@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve.operators import catalog, ids, ratings, sketches
 from fitserve.plans.outputs import write_json_lines, write_table
+from fitserve.plans.store import ModelStore
 from fitserve.session import new_run_dir
 from fitserve.sources.export import json_object
 from fitserve.sources.posts import parse_rating_payloads as parse_payloads
@@ -84,9 +87,11 @@ def movie_titles(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.movie_titles(_movies(spark, folder))
 
 
-def entity_id_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense ids for users and movies."""
-    return ids.entity_id_map(_ratings(spark, folder), _movies(spark, folder))
+def entity_id_map(spark: SparkSession, folder: str, store: ModelStore | None = None, model: str = "movie") -> DataFrame:
+    """Dense ids for users and movies, stored in the folder of the model version they serve."""
+    store = store or ModelStore(spark, new_run_dir(spark, "id-map"))
+    path = os.path.join(store.version_dir(model, store.next_version(model)), "id_map")
+    return write_table(ids.entity_id_map(_ratings(spark, folder), _movies(spark, folder)), path)
 
 
 def parse_rating_payloads(spark: SparkSession, folder: str) -> DataFrame:

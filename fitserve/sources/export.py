@@ -10,8 +10,3 @@ def json_object(df: DataFrame, columns: list[str] | None = None) -> Column:
     """A JSON object of the given columns with keys in sorted order."""
     names = sorted(columns if columns is not None else df.columns)
     return F.to_json(F.struct(*[F.col(n) for n in names]))
-
-
-def export_json(df: DataFrame, path: str, column: str = "json_line") -> None:
-    """Write one JSON line per row as a text folder."""
-    df.select(column).write.mode("errorifexists").text(path)

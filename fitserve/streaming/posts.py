@@ -101,7 +101,7 @@ def running_movie_stats(
     """
     spark = posts.sparkSession
     base_path = os.path.join(store, "state", "v=-1")
-    if not path_exists(spark, base_path):
+    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):  # an interrupted write is done again
         (
             history.where(F.col("rating").isin(RATING_SCALE))
             .groupBy("movie_id")

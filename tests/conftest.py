@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "movie_ratings", "movies", "landing_lines", "specimens", "feature_requests",
-    "top_requests", "rating_posts", "commands",
+    "top_requests", "rating_posts", "commands", "model_builds", "build_inputs",
 ]
 
 
