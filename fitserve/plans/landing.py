@@ -15,6 +15,7 @@ from fitserve.session import new_run_dir
 from fitserve.sources import landing
 from fitserve.sources.tables import read_table
 
+BEGUN_SCHEMA = "load string, file_name string"
 REPORT_SCHEMA = "file_name string, kind string, lines bigint, header_lines bigint, accepted bigint, rejected bigint"
 
 
@@ -62,19 +63,38 @@ def ingest_landing_files(spark: SparkSession, folder: str, store: str | None = N
     Accepted ratings and specimens are appended to `<store>/ratings` and `<store>/specimens`,
     movie lines are merged into a new catalog version, rejected lines go to `<store>/quarantine`,
     and the per-file report is appended to `<store>/loaded_files` last, which marks the files as
-    loaded. A load's folders are named by a hash of its file names, so a load interrupted before
-    its report is redone into the same folders on rerun instead of adding rows twice.
+    loaded. Before all that, `<store>/begun_loads` gets the names of the load's files. A later run
+    first finishes a load that was begun, with the same files in the same folders, so no row is
+    added twice even if more files have landed since.
     """
     store = store or new_run_dir(spark, "landing")
     lines = _lines(spark, folder)
-    loaded_path = os.path.join(store, "loaded_files")
-    if path_exists(spark, loaded_path):
-        loaded = spark.read.schema(REPORT_SCHEMA).parquet(loaded_path).select("file_name")
-        lines = lines.join(loaded, "file_name", "left_anti")
-    load_key = lines.select("file_name").distinct().agg(F.bit_xor(F.xxhash64("file_name")).alias("k")).first()["k"]
-    if load_key is None:
+    begun = _stored(spark, store, "begun_loads", BEGUN_SCHEMA)
+    loaded = _stored(spark, store, "loaded_files", REPORT_SCHEMA).select("file_name")
+    unfinished = begun.join(loaded, "file_name", "left_anti")
+    loads = [r["load"] for r in unfinished.select("load").distinct().orderBy("load").collect()]
+    new = lines.select("file_name").distinct().join(begun.select("file_name").unionByName(loaded), "file_name", "left_anti")
+    key = new.agg(F.bit_xor(F.xxhash64("file_name")).alias("k")).first()["k"]
+    if key is not None:
+        load = f"load={key & 0xFFFFFFFFFFFF:012x}"
+        new.select(F.lit(load).alias("load"), "file_name").write.mode("append").parquet(os.path.join(store, "begun_loads"))
+        loads.append(load)
+    for load in loads:
+        files = _stored(spark, store, "begun_loads", BEGUN_SCHEMA).where(F.col("load") == load).select("file_name")
+        _finish_load(spark, folder, store, load, lines.join(files, "file_name", "left_semi"))
+    if not loads:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    load = f"load={load_key & 0xFFFFFFFFFFFF:012x}"
+    return spark.read.schema(REPORT_SCHEMA).parquet(*(os.path.join(store, "reports", load) for load in loads))
+
+
+def _stored(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    """A table of the landing store, empty before its first row is written."""
+    path = os.path.join(store, name)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _finish_load(spark: SparkSession, folder: str, store: str, load: str, lines: DataFrame) -> None:
+    """Write all of a load's tables into folders of its own, then mark its files as loaded."""
     staged_path = os.path.join(store, "staging", load)
     landing.line_status(lines).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
@@ -84,17 +104,14 @@ def ingest_landing_files(spark: SparkSession, folder: str, store: str | None = N
     staged.where(F.col("status") == "rejected").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
         os.path.join(store, "quarantine", load)
     )
-    catalog_root = os.path.join(store, "catalog")
     current = current_catalog(spark, folder, store, before=load)
     merged = _upsert(current, landing.parse_accepted(staged, landing.MOVIES))
-    merged.write.mode("overwrite").parquet(os.path.join(catalog_root, load))
-    spark.createDataFrame([(load, dt.datetime.now(dt.timezone.utc))], "load string, created_at timestamp").coalesce(
-        1
-    ).write.mode("append").parquet(os.path.join(store, "catalog_versions"))
+    merged.write.mode("overwrite").parquet(os.path.join(store, "catalog", load))
+    version = spark.createDataFrame([(load, dt.datetime.now(dt.timezone.utc))], "load string, created_at timestamp")
+    version.coalesce(1).write.mode("append").parquet(os.path.join(store, "catalog_versions"))
     report = landing.file_report(staged).select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
     report.write.mode("overwrite").parquet(os.path.join(store, "reports", load))
-    spark.read.parquet(os.path.join(store, "reports", load)).write.mode("append").parquet(loaded_path)
-    return spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(store, "reports", load))
+    spark.read.parquet(os.path.join(store, "reports", load)).write.mode("append").parquet(os.path.join(store, "loaded_files"))
 
 
 def current_catalog(spark: SparkSession, folder: str, store: str, before: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from fitserve.operators.requests import parse_features
+from fitserve.plans import landing as loads
 from fitserve.sources import landing
 from fitserve.sources.posts import first_copies
 
@@ -41,3 +42,25 @@ def test_one_copy_of_a_post_is_left(spark):
     rows = [(1, 7, f"{i},4.0", now, now) for i in range(3000)]
     table = spark.createDataFrame(rows, "post_id long, user_id long, body string, posted_at timestamp, received_at timestamp")
     assert [r["body"] for r in first_copies(table).collect()] == ["0,4.0"]
+
+
+def test_interrupted_load_is_finished_before_new_files(spark, tmp_path, monkeypatch):
+    folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    header = "userId,movieId,rating,timestamp"
+    movies = spark.createDataFrame([(1, "A", "B")], "movie_id long, title string, genres string")
+    movies.write.parquet(f"{folder}/movies.parquet")
+    first = lines(spark, "ratings", header, "1,2,3.5,0")
+    second = first.selectExpr("'ratings/b.csv' AS file_name", "line_no", "line")
+    first.write.parquet(f"{folder}/landing_lines.parquet")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "_upsert", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.ingest_landing_files(spark, folder, store)
+    second.write.mode("append").parquet(f"{folder}/landing_lines.parquet")
+    assert sorted(r["file_name"] for r in loads.ingest_landing_files(spark, folder, store).collect()) == ["ratings/a.csv", "ratings/b.csv"]
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/ratings").count() == 2
+    assert loads.ingest_landing_files(spark, folder, store).count() == 0
