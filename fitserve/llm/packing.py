@@ -30,7 +30,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str, limit: int = 1_000_000) -> ChunkIds:
+def _encoder(path: str, limit: int = 600_000) -> ChunkIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
