@@ -21,11 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitserve.llm.bpe import byte_letters
 from fitserve.llm.tokens import ChunkIds, words
 from fitserve.plans.outputs import write_table
 from fitserve.session import new_run_dir
 
-_SIGNS = re.compile(r"([A-Za-z]+)([.,!?;:#$%&*]+)")
+# Latin letters that every normal form leaves alone and that have one lower-case letter each, and signs after them.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_SIGNED = re.compile(f"({_LETTERS})([.,!?;:#$%&*]+)")
+_LOWER = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
 
@@ -37,20 +41,23 @@ def _encoder(path: str, limit: int = 600_000) -> ChunkIds:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    whole, parts = (["Ab. cd!"], ["ab", ".", "cd", "!"])
-    if len({tuple(i for x in texts for i in tokenizer.encode(x, add_special_tokens=False).ids) for texts in (whole, parts)}) > 1:
-        raise ValueError(f"{path} doesn't drop white space and case, so words can't be encoded one by one")
+    merge, letters = tokenizer.model.tokenize, {b: x for x, b in byte_letters().items()}
 
     def encode(word: str):
         # Letters and the signs after them are always tokens of their own, and letters are put in lower case.
-        parts = _SIGNS.fullmatch(word)
+        parts = _SIGNED.fullmatch(word)
         if parts:
             return array("I", known.of((parts[1].lower(), parts[2])))
-        if word.isascii() and word.isalpha() and not word.islower():
+        if _LOWER.fullmatch(word):  # the library's merges alone; its patterns would leave such a word as it is
+            return [x.id for x in merge(word if word.isascii() else word.encode().decode("latin-1").translate(letters))]
+        if re.fullmatch(_LETTERS, word):
             return array("I", known[word.lower()])
         return tokenizer.encode(word, add_special_tokens=False).ids
 
     known = ChunkIds(encode, limit=limit)
+    sample = "Ab. cd!  \u00c9t\u00e9s\n3x"
+    if known.of(words(sample)) != array("I", tokenizer.encode(sample, add_special_tokens=False).ids).tobytes():
+        raise ValueError(f"{path} doesn't drop white space and case, so words can't be encoded one by one")
     return known
 
 
