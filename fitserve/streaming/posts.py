@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fitserve.functions.ratings import RATING_SCALE, on_scale
+from fitserve.plans.outputs import write_table
 from fitserve.plans.store import path_exists
 from fitserve.sources.posts import parse_rating_payloads
 
@@ -52,6 +53,16 @@ def split_post_lines(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def store_lines(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """Write a batch's accepted lines to `<store>/ratings` and its bad ones to `<store>/quarantine`; return the accepted."""
+    batch = batch.persist()
+    accepted, rejected = split_post_lines(batch)
+    stored = write_table(accepted, os.path.join(store, "ratings", f"batch={batch_id}"))
+    rejected.write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"batch={batch_id}"))
+    batch.unpersist()
+    return stored
+
+
 def ingest_rating_posts(
     posts: DataFrame,
     store: str,
@@ -61,11 +72,7 @@ def ingest_rating_posts(
     """Start the ingest stream: accepted ratings to `<store>/ratings`, bad lines to `<store>/quarantine`."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted, rejected = split_post_lines(batch)
-        accepted.write.mode("overwrite").parquet(os.path.join(store, "ratings", f"batch={batch_id}"))
-        rejected.write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"batch={batch_id}"))
-        batch.unpersist()
+        store_lines(batch, store, batch_id)
 
     writer = distinct_posts(posts).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
