@@ -23,7 +23,7 @@ def odd_texts(n: int = 300) -> list[str | None]:
     r = random.Random(6)
     kinds = [(32, 127), (97, 123), (9, 14), (0x80, 0x3100), (0x1F300, 0x1F700)]
     texts = ["".join(chr(r.randrange(*r.choice(kinds))) for _ in range(50)) for _ in range(n)]
-    return [*texts, None, "", " ", "a  b   c\n\n d ", "<|endoftext|> x <|endoftext|>", "a \xa0b  \xa0 c", "the " * 9000, "z" * 5000, "It's DON'T. ok!!"]
+    return [*texts, None, "", " ", "a  b   c\n\n d ", "<|endoftext|> x <|endoftext|>", "a \xa0b  \xa0 c", "the " * 9000, "z" * 5000, "It's DON'T. ok!!", "ÉTÉ! Été, ß ẞ Ñandú... ÀÉ×÷a µm ªº İx ΣΑΣ e\u0301t\u00e9"]
 
 
 def test_byte_ids_equal_the_library_and_decode_exactly(spark):
