@@ -32,6 +32,7 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label|style|hidden|aria-hidden
 # Elements inside a line of text, elements without content, and elements that surround an article.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _AROUND = set("nav footer aside form header dialog menu".split())
 # Names that class, id and role give to what is not the article.
 _NAMES = set(
@@ -40,32 +41,53 @@ _NAMES = set(
     "pager pagination popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Of these, the names of parts that follow or cover an article and can be longer than it.
+_SURE_NAMES = set("comment comments consent cookie cookies copyright discussion disqus gdpr related replies reply respond".split())
+# Beside one of these, a name only says what else the page has: has-sidebar, comments-open.
+_STATES = set("closed disabled enabled free has hide no non not open show with without".split())
 _CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article", "heading"]
 
 
-def _says_around(tag: str, attributes: str) -> bool:
-    """Whether an element calls itself something other than the article, or is hidden."""
+def _says_around(tag: str, attributes: str) -> int:
+    """Whether an element calls itself something other than the article, or is hidden: 2 if that is
+    sure, and 1 if it can also be the name of a frame around the article."""
     if tag in ("body", "html", "article", "main"):
-        return False
+        return 0
+    found = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return 2
         if name == "style":
             if "display:none" in value.replace(" ", ""):
-                return True
-        elif _NAMES.intersection(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+                return 2
+        elif name != "id" or tag not in _HEADINGS:
+            for part in value.split():
+                words = re.findall("[a-z]+", part)
+                # An id of many words is a title that links can lead to.
+                if _NAMES.isdisjoint(words) or not _STATES.isdisjoint(words) or name == "id" and len(words) > 3:
+                    continue
+                found = max(found, 1 if _SURE_NAMES.isdisjoint(words) else 2)
+    return found
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
     """The text blocks of a page in order: text, words, share of words in links, and whether markup
-    says that it lies around the article, that it lies inside it, and that it is a heading."""
+    says that it lies around the article, that it lies inside it, and that it is a heading.
+
+    Layout elements are often named after what stands beside the article. So a name doesn't count if
+    its element holds the longest article element, or, where that is shorter than the text outside
+    of article elements, several blocks with over half of the words. Nothing around a main element
+    counts inside it.
+    """
     blocks: list[tuple[str, int, float, bool, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: tag, around, article
+    # Open elements: tag, surely around, number of the innermost named element, number of the article.
+    stack: list[tuple[str, bool, int, int]] = []
+    places: list[tuple[bool, int, int]] = []  # the same for each block
+    parents = [0]  # the named element around each named element
+    outside = [0]  # the named element around each article
     text: list[str] = []
     linked: list[str] = []
     link = False
@@ -73,9 +95,9 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
     def close() -> None:
         words = unescape("".join(text)).split()
         if words:
-            around, article = stack[-1][1:] if stack else (False, False)
-            heading = any(tag in ("h1", "h2", "h3", "h4", "h5", "h6") for tag, _, _ in stack[-2:])
-            blocks.append((" ".join(words), len(words), len(unescape(" ".join(linked)).split()) / len(words), around, article, heading))
+            places.append(stack[-1][1:] if stack else (False, 0, 0))
+            heading = any(x[0] in _HEADINGS for x in stack[-2:])
+            blocks.append((" ".join(words), len(words), len(unescape(" ".join(linked)).split()) / len(words), places[-1][0], places[-1][2] > 0, heading))
         text.clear()
         linked.clear()
 
@@ -105,13 +127,43 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
         else:
             while stack and stack[-1][0] in _CLOSED_BY_NEXT.get(tag, ()):
                 stack.pop()
-            around, article = stack[-1][1:] if stack else (False, False)
-            article = article or tag in ("article", "main")
-            around = around or tag in _AROUND and not (tag == "header" and article) or bool(mark[4]) and _says_around(tag, mark[4])
-            stack.append((tag, around, article))
+            around, name, article = stack[-1][1:] if stack else (False, 0, 0)
+            if tag == "main":
+                around, name = False, 0
+            if tag in ("article", "main") and not article:
+                article = len(outside)
+                outside.append(name)
+            says = _says_around(tag, mark[4]) if mark[4] else 0
+            if says == 1 or tag == "form":
+                parents.append(name)
+                name = len(parents) - 1
+            around = around or says == 2 or tag in _AROUND and tag != "form" and not (tag == "header" and article)
+            stack.append((tag, around, name, article))
     text.append(html[at:])
     close()
-    return blocks
+    return _mark_named(blocks, places, parents, outside)
+
+
+def _mark_named(blocks: list[tuple], places: list[tuple[bool, int, int]], parents: list[int], outside: list[int]) -> list[tuple]:
+    """Mark the blocks in named elements as around the article, unless the element is a frame that holds it."""
+    held, parts, lengths = [0] * len(parents), [0] * len(parents), [0] * len(outside)
+    for block, (around, name, article) in zip(blocks, places):
+        if not around:
+            held[name] += block[1]
+            parts[name] += 1
+            lengths[article] += block[1]
+    longest = max(range(len(outside)), key=lengths.__getitem__)
+    if longest:
+        frames, name = {0}, outside[longest]
+        while name:
+            frames.add(name)
+            name = parents[name]
+    else:
+        for name in range(len(parents) - 1, 0, -1):
+            held[parents[name]] += held[name]
+            parts[parents[name]] += parts[name]
+        frames = {0, *(name for name, words in enumerate(held) if 2 * words > held[0] and parts[name] > 1)}
+    return [(*block[:3], around or name not in frames, *block[4:]) for block, (around, name, _) in zip(blocks, places)]
 
 
 def block_features(blocks: list[tuple]) -> list[tuple[float, ...]]:

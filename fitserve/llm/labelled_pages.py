@@ -44,4 +44,15 @@ PAGES = [
 <p>+ They turn back to face the door, again and again, in growing arcs.</p><p>+ Then they go.</p></div></div>
 <div role="contentinfo"><p>- The bee pages have been kept by the same two people since the spring of the first warm year.</p></div>
 <div class="newsletter"><p>- Get the bee letter.</p></div></body></html>""",
+    """<html><body><div class="site-header"><a href="/">- The Kiln</a></div><div class="layout has-sidebar sidebar-right"><div id="content">
+<h1 id="how-to-share-a-kiln">+ How to share a kiln</h1><p>+ Four potters can share one kiln if they agree on the day, the heat and who sweeps up.</p>
+<p>+ We fire on Fridays, because the glaze needs a weekend to cool and nobody wants to wait for it.</p><p>+ Bring your own shelves.</p></div>
+<div class="sidebar"><h4>- From the shop</h4><p>- Clay by the bag, and glazes in eleven colours that we mix ourselves each spring.</p></div></div>
+<div class="site-footer"><p>- The Kiln is run by its members and closed in August.</p></div></body></html>""",
+    """<html><body><form id="page-form"><div class="navbar"><a href="/">- Start</a> <a href="/tides">- Tides</a></div>
+<div class="widget-body"><h1>+ Reading a tide table</h1><p>+ The first column gives the hour of high water, and the second gives its height above the chart.</p>
+<p>+ Add an hour in summer, for the tables are printed in winter time.</p></div>
+<div class="search-box"><p>- Search all tables since the first one was printed.</p></div></form>
+<div class="comments-area"><article><p>- My grandfather kept these tables in his hat and never once got his feet wet on the way to the island.</p></article>
+<article><p>- Mine is out of date.</p></article></div></body></html>""",
 ]

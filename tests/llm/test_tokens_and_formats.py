@@ -119,6 +119,19 @@ def test_labelled_blocks_are_told_apart(spark):
         assert extraction.main_text(page, tree) == " ".join(b for b in blocks if b[0] == "+")
 
 
+def test_layout_named_after_its_sidebar_keeps_the_article(spark):
+    tree = extraction.train_tree(spark)
+    story = "<h2 id='how-to-share-files'>Sharing files</h2>" + "<p>Put the files where all of the others can read them, and say so.</p>" * 3
+    want = " ".join(["Sharing files"] + ["Put the files where all of the others can read them, and say so."] * 3)
+    beside = "<div class='sidebar'><article><p>Another story that you may like to read when you are done here.</p></article></div>"
+    for name in ("layout has-sidebar", "content no-sidebar", "layout sidebar-right", "page comments-open", "elementor-widget", "nav-wrapper"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div class='{name}'><{tag}>{story}</{tag}>{beside}</div><footer><p>All rights reserved by us.</p></footer></body>"
+            assert extraction.main_text(page, tree) == want, (name, tag)
+    comments = "<div id='comments'>" + "<article><p>I put mine on a shelf, where nobody has ever looked for them since.</p></article>" * 9 + "</div>"
+    assert extraction.main_text(f"<div class='menu-left'><article>{story}</article></div>{comments}", tree) == want
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", "<\\|", "<\\\\|x", "a<", "<|im_end|>\n<|im_start|>user\n", "<|image_1|>"])
 def test_turns_read_back_exactly(text):
     written, spans, _ = chat.format_turn("us\ner\\<|", [{"type": "text", "text": text}, {"type": "text", "text": "|im_end|>"}])
