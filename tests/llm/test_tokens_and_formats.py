@@ -112,6 +112,12 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found[5] == ("long text " * 50_000).strip()
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    for drawing in ("<svg/>", "<svg class='icon' />", '<svg data-x="a>b"/>', "<svg><path d='M0'/><text>no</text></svg>", "<svg a='/'><text>no</text></svg>"):
+        assert [b[0] for b in extraction.text_blocks(f"<p>One {drawing} two</p><p>three <svg></svg></p>")] == ["One two", "three"], drawing
+    assert [b[0] for b in extraction.text_blocks("<p>One <svg/> two</p>")] == ["One two"]
+
+
 def test_labelled_blocks_are_told_apart(spark):
     tree = extraction.train_tree(spark)
     for page in extraction.PAGES:
