@@ -132,13 +132,13 @@ def _cholesky(sums: DataFrame, keys: list[str], p: int, floor: list[float]) -> D
     return sums.select(*keys, *(f"c{i}" for i in range(p)), *(f"s{i}{j}" for i in range(p) for j in range(i + 1)))
 
 
-def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int = 100) -> DataFrame:
+def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int = 20) -> DataFrame:
     """Every column of `documents` but text, the statistics, base_failed, distance and kept.
 
     base_failed marks texts of fewer than 50 words, or with over half their words in repeated runs.
     The others are kept if their squared Mahalanobis distance is at most `limit`; only they shape
     the estimates. Documents of a language and source with fewer than `group_rows` of them are
-    measured with all such documents of their language. Null languages and sources are values like
+    measured with all such documents of their language; 20 are five for each statistic. Null languages and sources are values like
     any other. Each row is judged by itself, so repeated rows give repeated results.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

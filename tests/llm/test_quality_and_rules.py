@@ -65,6 +65,14 @@ def test_rules_reject_outliers_and_keep_prose(spark):
     assert outliers.judge_documents(table.limit(0)).count() == 0
 
 
+def test_small_source_is_judged_by_its_own_style(spark):
+    r = random.Random(4)
+    plain = [(i, prose(r, r.randrange(60, 300)), "en", f"s{i % 4}") for i in range(240)]
+    marked = [(1000 + i, re.sub(" ", " | ", prose(r, r.randrange(60, 300))), "en", "tables") for i in range(40)]
+    table = spark.createDataFrame(plain + marked, "doc_id long, text string, lang string, source string")
+    assert outliers.judge_documents(table).where("kept").count() >= 275
+
+
 def test_robust_distance_ignores_the_outlying_part(spark):
     r = random.Random(2)
     rows = [("g", r.gauss(0, 1), r.gauss(0, 2)) for _ in range(700)] + [("g", r.gauss(30, 1), r.gauss(-40, 1)) for _ in range(300)]
