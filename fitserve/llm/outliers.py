@@ -140,6 +140,9 @@ def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int =
     the estimates. Documents of a language and source with fewer than `group_rows` of them are
     measured with all such documents of their language; 20 are five for each statistic. Null languages and sources are values like
     any other. Each row is judged by itself, so repeated rows give repeated results.
+
+    Repeated words and repeated lines only count together with other statistics: by themselves they
+    add at most about 22 and 25 to the distance, since good documents differ much in them.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = text_statistics(documents).withColumn("base_failed", failed).withColumns(dict(zip([f"_{f}" for f in FEATURES], _features())))
