@@ -149,6 +149,7 @@ def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int =
     stats = write_table(stats, new_run_dir(documents.sparkSession, "text-statistics"))
     lang, source = F.coalesce("lang", F.lit("\0")).alias("_lang"), F.coalesce("source", F.lit("\0")).alias("_source")
     sizes = stats.where("not base_failed").groupBy(lang, source).count().where(F.col("count") >= group_rows).select("_lang", "_source", F.lit(True).alias("_own"))
+    sizes = write_table(sizes, new_run_dir(documents.sparkSession, "group-sizes"))
     passed = stats.where("not base_failed").select("*", lang, source).join(sizes, ["_lang", "_source"], "left")
     passed = passed.withColumn("_source", F.when(F.col("_own"), F.col("_source")).otherwise(F.lit("\1")))
     measured = robust_distance(passed, ["_lang", "_source"], [f"_{f}" for f in FEATURES], [0.08, 0.05, 0.15, 0.2])
@@ -158,7 +159,9 @@ def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int =
 
 
 def drop_outliers(documents: DataFrame) -> DataFrame:
-    """The documents that `judge_documents` keeps, columns unchanged. Rows without doc_id stay."""
-    rejected = judge_documents(documents).where("not kept").select("doc_id").distinct()
-    rejected = write_table(rejected, new_run_dir(documents.sparkSession, "outliers"))
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that `judge_documents` keeps, columns unchanged.
+
+    Each row travels with its statistics, so its verdict is its own whatever its doc_id.
+    """
+    whole = documents.select("text", "lang", "source", F.struct(*documents.columns).alias("_document"))
+    return judge_documents(whole).where("kept").select("_document.*")

@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fitserve.llm.trees import Step, leaves
 from fitserve.plans.outputs import write_table
@@ -45,16 +46,24 @@ def statistics(text: str) -> tuple[float, ...]:
     )
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id and the STATISTICS of every document; a null text counts as empty."""
+def text_statistics(documents: DataFrame, whole: bool = False) -> DataFrame:
+    """doc_id and the STATISTICS of every document; a null text counts as empty.
+
+    With `whole`, also its text, and its other columns as the struct `rest`.
+    """
+    columns = [F.col("doc_id").cast("long"), "text"]
+    if whole:
+        columns.append(F.struct(*(c for c in documents.columns if c != "text")).alias("rest"))
+    given = documents.select(*columns)
+    carried = ["doc_id", "text", "rest"] if whole else ["doc_id"]
 
     def run(batches):
         for batch in batches:
             rows = [statistics(x or "") for x in batch.column("text").to_pylist()]
             values = np.array(rows, float).reshape(-1, len(STATISTICS)).T
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, values)], ["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, carried), *map(pa.array, values)], [*carried, *STATISTICS])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    return given.mapInArrow(run, StructType([*(given.schema[c] for c in carried), *(StructField(s, DoubleType()) for s in STATISTICS)]))
 
 
 class RuleEnsemble(NamedTuple):
@@ -106,19 +115,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _learn(stats: DataFrame, labels: DataFrame) -> RuleEnsemble:
+    """The ensemble for documents with STATISTICS, from the labels that aren't held out."""
+    learnt = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    return fit_rules(stats.select("doc_id", *STATISTICS).join(learnt, "doc_id"))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """doc_id, held_out, score (0 to 1, higher for better texts) and predicted (1 from `threshold` on) of every document.
 
     Labels of held-out documents are never learnt from. `labels` has doc_id and quality.
     """
     stats = write_table(text_statistics(documents), new_run_dir(documents.sparkSession, "quality-statistics"))
-    learnt = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    model = fit_rules(stats.join(learnt, "doc_id"))
+    model = _learn(stats, labels)
     scored = stats.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least `threshold`, columns unchanged. Rows without doc_id stay."""
-    low = score_quality(documents, labels, threshold).where("predicted = 0").select("doc_id").distinct()
-    return documents.join(write_table(low, new_run_dir(documents.sparkSession, "low-quality")), "doc_id", "left_anti").select(*documents.columns)
+    """The documents that score at least `threshold`, columns unchanged.
+
+    Each row travels with its statistics, so its score is its own whatever its doc_id.
+    """
+    stats = write_table(text_statistics(documents, whole=True), new_run_dir(documents.sparkSession, "quality-statistics"))
+    good = stats.where(_learn(stats, labels).score() >= threshold)
+    return good.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in documents.columns))

@@ -179,10 +179,18 @@ def link_near(documents: DataFrame, shingle: int = 3, reach: int = 3, shard_rows
 def drop_near_copies(documents: DataFrame, shingle: int = 3, reach: int = 3) -> DataFrame:
     """Keep one document of each component: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays. Rows without doc_id all stay. Columns are unchanged.
+    Rows are told apart by a number of their own, so different texts with the same doc_id all stay.
+    Rows without doc_id all stay. Columns are unchanged.
     """
-    found = link_near(documents, shingle, reach).where("doc_id != component_id").select("doc_id")
-    dropped = write_table(found, new_run_dir(documents.sparkSession, "near-copies"))
-    kept = documents.join(dropped, "doc_id", "left_anti")
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null")).select(*documents.columns)
+    spark = documents.sparkSession
+    # Written, since numbers given anew at each reading could fall to other rows.
+    rows = write_table(documents.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "numbered-documents"))
+    named = rows.where("doc_id is not null")
+    linked = link_near(named.select(F.col("_row").alias("doc_id"), "text"), shingle, reach)
+    linked = write_table(linked.select(F.col("doc_id").alias("_row"), "component_id"), new_run_dir(spark, "near-copies"))
+    shared = linked.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = linked.join(shared, "component_id").join(named.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_first"))
+    dropped = members.join(first, "component_id").where("_row != _first").select("_row")
+    dropped = write_table(dropped, new_run_dir(spark, "dropped-copies"))
+    return rows.join(dropped, "_row", "left_anti").select(*documents.columns)

@@ -81,6 +81,17 @@ def test_robust_distance_ignores_the_outlying_part(spark):
     assert max(x["distance"] for x in found if x["a"] < 10) < min(x["distance"] for x in found if x["a"] > 10)
 
 
+def test_filters_judge_rows_that_share_an_id_apart(spark, sf001):
+    r = random.Random(6)
+    good = [(i, prose(r, 100), "en", "s") for i in range(60)]
+    bad = [(5, "few words", "en", "s"), (None, "few words", "en", "s")]
+    table = spark.createDataFrame(good + bad, "doc_id long, text string, lang string, source string")
+    assert sorted(x["doc_id"] for x in outliers.drop_outliers(table).collect()) == list(range(60))
+    documents, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    same = quality.drop_low_quality(documents.selectExpr("*", "1 AS upper").unionByName(documents.selectExpr("* except (doc_id)", "CAST(NULL AS long) AS doc_id", "1 AS upper")), labels)
+    assert same.where("doc_id IS NULL").count() == same.where("doc_id IS NOT NULL").count() < documents.count()
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     left, columns = docs, docs.columns

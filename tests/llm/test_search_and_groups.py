@@ -86,6 +86,12 @@ def test_drop_near_copies_keeps_one_of_each(spark):
     assert simhash.drop_near_copies(table.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, "a b c d"), (1, "entirely other words here"), (2, "a b c d"), (1, "a b c d")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == rows[:2]
+
+
 def test_vantage_tree_keeps_linked_pairs_together():
     rng = np.random.default_rng(2)
     points = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
