@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitserve.llm import bpe, extraction, neighbours, outliers, packing, quality, simhash, substrings, warc
+from fitserve.llm import bpe, extraction, lexical, minhash, neighbours, outliers, packing, quality, simhash, substrings, warc
 from fitserve.session import new_run_dir
 from fitserve.sources.tables import read_table
 
@@ -81,3 +81,13 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in sequences of 4096 tokens: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), vocabulary(WORD_VOCABULARY), capacity=4096, end_id=1)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that share at least 80 percent of their four-word shingles: doc_id, n_shingles, component_id, kept."""
+    return minhash.link_similar(read_table(spark, sf_dir, "documents"), shingle=4, percent=80)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: item_id, rank, doc_id, score."""
+    return lexical.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=10)
