@@ -5,6 +5,10 @@ keeps of each bucket's smallest hash the number of leading zeros and a few bits
 sets agree in a bucket about as often as the share of shingles they have in common. Documents that
 agree in a whole band of buckets are candidates; those whose estimated similarity, less chance
 agreements, comes near the limit are compared on their full sets.
+
+Many near copies can share a band. So a few of a band's members are compared with all others first,
+and what that leaves apart in a large band is compared within tasks, which only hand on the links
+that join something.
 """
 
 from __future__ import annotations
@@ -12,9 +16,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitserve.llm.components import smallest_reachable
@@ -27,7 +32,7 @@ _BAND, _BANDS = 5, 36
 _BUCKETS = _BAND * _BANDS
 _MANTISSA = 8
 _ROUNDS = 4  # how often a short text's shingles are dealt anew while buckets are empty
-_PART_ROWS = 10_000
+_PIVOTS = 8
 
 
 def _mixed(hashes: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -139,15 +144,15 @@ def _registers_of(column) -> np.ndarray:
 
 
 def _bands(groups: DataFrame) -> DataFrame:
-    """A row of key and node for each band of each group's registers."""
+    """A row of key, node and n_shingles for each band of each group's registers."""
 
     def run(batches):
         for batch in batches:
             keys = band_keys(_registers_of(batch.column("registers")))
-            nodes = np.repeat(batch.column("node").to_numpy(), _BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], ["key", "node"])
+            nodes, sizes = (pa.array(np.repeat(batch.column(c).to_numpy(), _BANDS)) for c in ("node", "n_shingles"))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), nodes, sizes], ["key", "node", "n_shingles"])
 
-    return groups.select("node", "registers").mapInArrow(run, "key long, node long")
+    return groups.select("node", "n_shingles", "registers").mapInArrow(run, "key long, node long, n_shingles long")
 
 
 def _ends(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -175,27 +180,54 @@ def _similar(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int,
     return both.where(100 * F.col("both") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("both"))).select("a", "b")
 
 
-def _candidates(members: DataFrame, roots: DataFrame | None, width: int | None) -> DataFrame:
-    """Pairs of nodes that share a band and aren't known to belong together.
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Each band's first few members, in an order that is the same in all bands, paired with all its members."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("node"), "node")
+    pivots = members.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= _PIVOTS)
+    pairs = members.join(pivots.select("key", F.col("node").alias("other")), "key").where("node != other")
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def join_apart(band: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that join the components of a band's members as far as similar members allow, one for each joining.
 
-    Of each band's members about `width` are paired with all others, or every one if it is None.
-    Large bands are dealt to parts, so no task gathers one.
+    `band` has node, root (the component so far) and shingles.
+    """
+    nodes, sizes = band["node"].to_numpy(), band["shingles"].map(len).to_numpy()
+    label = np.unique(band["root"], return_inverse=True)[1]
+    codes = np.unique(np.concatenate(band["shingles"].to_list()), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    present = np.zeros(codes.max() + 1, np.int32)
+    links = []
+    for i in np.nonzero(label != np.bincount(label).argmax())[0].tolist():
+        mine = codes[starts[i] : starts[i] + sizes[i]]
+        present[mine] = 1
+        both = np.add.reduceat(present[codes], starts)
+        present[mine] = 0
+        similar = np.nonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (label != label[i]))[0]
+        for j in similar[np.unique(label[similar], return_index=True)[1]].tolist():
+            links.append((nodes[i], nodes[j]))
+            label[label == label[j]] = label[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _last_links(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, part_shingles: int) -> DataFrame:
+    """Links between components that share a large band.
+
+    A band whose sets have more than `part_shingles` members together is dealt to parts, and each
+    task gets two of these.
     """
-    if roots is None:
-        labelled = members.withColumn("root", F.col("node"))
-    else:
-        labelled = members.join(roots.withColumnRenamed("id", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    labelled = members.where(F.col("n") > _PIVOTS + 1).join(roots.withColumnRenamed("id", "node"), "node", "left")
+    labelled = labelled.withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    parts = F.ceil(F.col("n") / _PART_ROWS).cast("int")
-    live = labelled.join(mixed, "key").withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-    live = write_table(live, new_run_dir(members.sparkSession, "open-bands"))
-    chosen = live if width is None else live.where(F.pmod(F.xxhash64("key", "node"), F.col("n")) < width)
-    chosen = chosen.select("key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = live.join(chosen, ["key", "part"]).where("root != other_root")
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    parts = F.ceil(F.col("total") / part_shingles).cast("int")
+    live = labelled.join(mixed, "key").withColumn("mine", F.pmod(F.xxhash64("node"), parts).cast("int"))
+    live = live.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    live = live.select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "node", "root")
+    return live.join(sets, "node").groupBy("key", "i", "j").applyInPandas(lambda band: join_apart(band, percent), "a long, b long")
 
 
-def link_similar(documents: DataFrame, shingle: int = 4, percent: int = 80, slack: float = 5.0) -> DataFrame:
+def link_similar(documents: DataFrame, shingle: int = 4, percent: int = 80, slack: float = 5.0, part_shingles: int = 1 << 22) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
     Documents are linked if at least `percent` of the distinct shingles of both together are in both;
@@ -203,9 +235,8 @@ def link_similar(documents: DataFrame, shingle: int = 4, percent: int = 80, slac
     it. Empty texts and null ones have no shingles and link nothing. Rows without doc_id link
     nothing, have no component_id and are kept. Rows that share a doc_id are compared each by its text.
 
-    Equal sets are compared once. Then each turn pairs some members of every band with the others,
-    and pairs already linked through others are left out of the next turn; the last turn pairs all
-    that are left. Of linked pairs of 80 percent, fewer than one in a million share no band.
+    Equal sets are compared once. A linked pair of 80 percent shares a band but for one in a million.
+    A task compares sets of at most 2 * `part_shingles` members together, or two longer ones.
     """
     spark = documents.sparkSession
     prints = write_table(_sketch_documents(documents, shingle), new_run_dir(spark, "sketches"))
@@ -213,18 +244,15 @@ def link_similar(documents: DataFrame, shingle: int = 4, percent: int = 80, slac
     groups = groups.agg(F.min("doc_id").alias("first_id"), F.first("registers").alias("registers")).withColumn("node", F.monotonically_increasing_id())
     groups = write_table(groups, new_run_dir(spark, "distinct-sets"))
     bands = _bands(groups)
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     members = write_table(bands.join(shared, "key"), new_run_dir(spark, "shared-bands"))
     wanted = groups.join(members.select("node").distinct(), "node", "left_semi")
     texts = documents.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = _full_sets(texts, shingle).groupBy("d1", "d2").agg(F.first("shingles").alias("shingles"))
     sets = write_table(wanted.select("d1", "d2", "node").join(sets, ["d1", "d2"]).select("node", "shingles"), new_run_dir(spark, "full-sets"))
-    links = roots = None
-    for width in (2, 16, None):
-        pairs = _candidates(members, roots, width)
-        found = write_table(_similar(pairs, groups, sets, percent, slack), new_run_dir(spark, "similar-pairs"))
-        links = found if links is None else links.unionByName(found)
-        roots = smallest_reachable(links)
+    links = write_table(_similar(_first_pairs(members), groups, sets, percent, slack), new_run_dir(spark, "similar-pairs"))
+    last = _last_links(members, smallest_reachable(links), sets, percent, part_shingles)
+    roots = smallest_reachable(links.unionByName(write_table(last, new_run_dir(spark, "last-links"))))
     placed = groups.join(roots.withColumnRenamed("id", "node"), "node", "left").select("d1", "d2", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     placed = write_table(placed.join(smallest, "root").select("d1", "d2", "component_id"), new_run_dir(spark, "components"))

@@ -46,11 +46,10 @@ def near_texts():
     return texts
 
 
-def test_components_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "_PART_ROWS", 25)  # so that the bands of near copies are dealt to parts
+def test_components_match_all_pairs(spark):
     rows = [(i * 5 + 2, t) for i, t in enumerate(near_texts())]
     table = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, root string, key int")
-    found = {r["doc_id"]: r for r in minhash.link_similar(table).collect()}
+    found = {r["doc_id"]: r for r in minhash.link_similar(table, part_shingles=2000).collect()}  # large bands are dealt to parts
     label, sets = plain_components(rows)
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets}
     assert {i: r["component_id"] for i, r in found.items()} == label
