@@ -6,9 +6,8 @@ sets agree in a bucket about as often as the share of shingles they have in comm
 agree in a whole band of buckets are candidates; those whose estimated similarity, less chance
 agreements, comes near the limit are compared on their full sets.
 
-Many near copies can share a band. So a few of a band's members are compared with all others first,
-and what that leaves apart in a large band is compared within tasks, which only hand on the links
-that join something.
+Many near copies can share a band. So in a large band one member is compared with all others first,
+and what that leaves apart is compared within tasks, which only hand on the links that join something.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ _BAND, _BANDS = 5, 36
 _BUCKETS = _BAND * _BANDS
 _MANTISSA = 8
 _ROUNDS = 4  # how often a short text's shingles are dealt anew while buckets are empty
-_PIVOTS = 8
+_FEW = 9  # members of a band that are compared pair by pair
 
 
 def _mixed(hashes: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -181,9 +180,9 @@ def _similar(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int,
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """Each band's first few members, in an order that is the same in all bands, paired with all its members."""
+    """All pairs of a small band, and in a large one its first member with all others, in an order that all bands share."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("node"), "node")
-    pivots = members.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= _PIVOTS)
+    pivots = members.withColumn("_nth", F.row_number().over(order)).where((F.col("_nth") == 1) | (F.col("_nth") < F.col("n")) & (F.col("n") <= _FEW))
     pairs = members.join(pivots.select("key", F.col("node").alias("other")), "key").where("node != other")
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
@@ -217,7 +216,7 @@ def _last_links(members: DataFrame, roots: DataFrame, sets: DataFrame, percent:
     A band whose sets have more than `part_shingles` members together is dealt to parts, and each
     task gets two of these.
     """
-    labelled = members.where(F.col("n") > _PIVOTS + 1).join(roots.withColumnRenamed("id", "node"), "node", "left")
+    labelled = members.where(F.col("n") > _FEW).join(roots.withColumnRenamed("id", "node"), "node", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     parts = F.ceil(F.col("total") / part_shingles).cast("int")
