@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -74,7 +75,11 @@ class TokenAutomaton:
             c = self.ids[first + second] = vocabulary[first + second]
             self.born[c], self.left[c], self.right[c] = step, a, b
             self.lost[a][b] = step
-        self.longest = max(map(len, self.ids), default=0)
+        # How long the tokens are that begin with the same one, two or three letters, longest first.
+        begun: dict[str, set[int]] = {}
+        for text in self.ids:
+            begun.setdefault(text[:3], set()).add(len(text))
+        self.spans = {text: (*sorted({n for k in (3, 2, 1) for n in begun.get(text[:k], ())}, reverse=True),) for text in begun}
         self.table = Transitions(self)
 
     def allows(self, last: int, token: int) -> bool:
@@ -102,28 +107,29 @@ class TokenAutomaton:
         whole = self.ids.get(word)
         if whole is not None:
             return [whole]
-        get, table, size, n = self.ids.get, self.table, len(self.born), len(word)
+        get, spans, table, size, n = self.ids.get, self.spans.get, self.table, len(self.born), len(word)
         path: list[int] = []
         starts: list[int] = []
         closed: set[int] = set()
-        at, stop = 0, min(n, self.longest)
+        at, limit = 0, n
         while at < n:
             arcs = path[-1] * size if path else None
-            while stop > at:
-                token = get(word[at:stop])
-                if token is not None and stop not in closed and (arcs is None or table[arcs + token]):
-                    break
-                stop -= 1
-            if stop > at:
-                path.append(token)
-                starts.append(at)
-                at, stop = stop, min(n, stop + self.longest)
-            elif path:
+            begin = word[at : at + 3]
+            for span in spans(begin) or spans(begin[:2]) or spans(begin[:1]) or ():
+                stop = at + span
+                if stop <= limit:
+                    token = get(word[at:stop])
+                    if token is not None and stop not in closed and (arcs is None or table[arcs + token]):
+                        path.append(token)
+                        starts.append(at)
+                        at, limit = stop, n
+                        break
+            else:
+                if not path:
+                    raise ValueError(f"the vocabulary can't spell {word!r}")
                 closed.add(at)
-                at, stop = starts.pop(), at - 1
+                at, limit = starts.pop(), at - 1
                 path.pop()
-            else:
-                raise ValueError(f"the vocabulary can't spell {word!r}")
         return path
 
 
@@ -153,11 +159,15 @@ class ByteCodec:
         self.special = special
         labels = {i: x.encode("latin-1") for x, i in vocabulary.items()} | {i: x.encode() for x, i in special.items()}
         self.labels = [labels.get(i, b"") for i in range(max(labels) + 1)]
-        self.words = ChunkIds(self._word, limit=300_000)
-        self.chunks = ChunkIds(lambda chunk: array("I", self.words.of(_WORDS(chunk))))
+        self.chunks = ChunkIds(self._chunk, limit=600_000)
 
-    def _word(self, word: str) -> list[int]:
-        return self.automaton.encode(word.encode().decode("latin-1"))
+    def _chunk(self, chunk: str) -> list[int] | array:
+        """The tokens of a chunk; if it has several words, they are looked up in the same store."""
+        if not (chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha()):
+            found = _WORDS(chunk)
+            if len(found) > 1:
+                return array("I", self.chunks.of(found))
+        return self.automaton.encode(chunk.encode().decode("latin-1"))
 
     def encode(self, text: str) -> bytes:
         for mark, i in self.special.items():
@@ -165,7 +175,7 @@ class ByteCodec:
                 return i.to_bytes(4, "little").join(map(self.encode, text.split(mark)))
         return self.chunks.of(spaced_chunks(text))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
@@ -175,20 +185,25 @@ def codec(path: str) -> ByteCodec:
     return ByteCodec(path)
 
 
-def encode(texts: DataFrame, vocabulary: str, column: str = "text", ids: str = "ids") -> DataFrame:
+def encode(texts: DataFrame, vocabulary: str, column: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Replace `column` by `ids`, the array of its token ids. Null counts as the empty text, which has none.
 
+    With `decoded`, a column of that name holds the text that the ids spell, as `decode` would add it.
     `vocabulary` is the path of the vocabulary file, readable on every machine. Other columns stay;
-    one that already has the name of `ids` is replaced.
+    one that already has the name of an added one is replaced.
     """
-    rest = [c for c in texts.columns if c not in (column, ids)]
-    schema = T.StructType([*(texts.schema[c] for c in rest), T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    rest = [c for c in texts.columns if c not in (column, *(f.name for f in added))]
+    schema = T.StructType([*(texts.schema[c] for c in rest), *added])
 
     def run(batches):
-        encoder = codec(vocabulary)
+        codes = codec(vocabulary)
         for batch in batches:
-            encoded = [encoder.encode(x or "") for x in batch.column(column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), id_lists(encoded)], [*rest, ids])
+            encoded = [codes.encode(x or "") for x in batch.column(column).to_pylist()]
+            arrays = [*(batch.column(c) for c in rest), id_lists(encoded)]
+            if decoded:
+                arrays.append(pa.array([codes.decode(memoryview(x).cast("I")) for x in encoded], pa.string()))
+            yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
     return texts.select(*rest, F.col(column)).mapInArrow(run, schema)
 

@@ -30,13 +30,12 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    path = vocabulary(BYTE_VOCABULARY)
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), path)
-    return bpe.decode(encoded, path).select(
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.encode(documents, vocabulary(BYTE_VOCABULARY), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

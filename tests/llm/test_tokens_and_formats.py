@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -36,6 +37,17 @@ def test_byte_ids_equal_the_library_and_decode_exactly(spark):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert found[i]["ids"] == want
         assert found[i]["text"] == library.decode(want, skip_special_tokens=False) == (text or "")
+    both = {r["doc_id"]: (r["ids"], r["back"]) for r in bpe.encode(table, BYTES, decoded="back").collect()}
+    assert both == {i: (r["ids"], r["text"]) for i, r in found.items()}
+
+
+@pytest.mark.parametrize("word", ["a" * 100_000, "th" * 40_000 + "e", "zqxj" * 20_000])
+def test_very_long_words_are_encoded_soon(word):
+    codec = bpe.codec(BYTES)
+    start = time.monotonic()
+    ids = memoryview(codec.encode(word)).cast("I").tolist()
+    assert time.monotonic() - start < 5
+    assert ids == Tokenizer.from_file(BYTES).encode(word, add_special_tokens=False).ids
 
 
 def test_merge_of_equal_halves_takes_the_leftmost_pair():
