@@ -32,9 +32,9 @@ class CollisionIndex:
         starts = np.searchsorted(group.ravel()[order], np.arange(len(distinct) + 1))
         self.members = [ids[order[a : min(b, a + keep)]] for a, b in zip(starts[:-1], starts[1:])]
         self.vectors, self.needed = distinct.astype(np.float64), math.ceil(share * directions)
-        squares = (self.vectors**2).sum(axis=1)
-        self.reach = math.sqrt(squares.max())
-        lifted = np.column_stack([self.vectors, np.sqrt(np.maximum(0, self.reach**2 - squares))]) / self.reach
+        scaled = self.vectors / np.abs(self.vectors).max()  # so that no square is too large or small for a double
+        squares = (scaled**2).sum(axis=1)
+        lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / math.sqrt(squares.max())
         self.directions = np.random.default_rng(seed).standard_normal((lifted.shape[1], directions))
         projected = (lifted @ self.directions).T
         order = np.argsort(projected, axis=1, kind="stable")
@@ -44,7 +44,8 @@ class CollisionIndex:
 
     def search(self, query: np.ndarray, k: int, enough: int, width: float, growth: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and inner products of the vectors found nearest to `query`; at least `k` ids if there are as many."""
-        centre = (query / np.linalg.norm(query)) @ self.directions[:-1]
+        scaled = query / np.abs(query).max()
+        centre = (scaled / np.linalg.norm(scaled)) @ self.directions[:-1]
         while True:
             ends = [row.searchsorted((c - width, c + width)) for row, c in zip(self.sorted, centre)]
             low, high = np.array(ends, self.places.dtype).T[:, :, None]
@@ -74,7 +75,7 @@ def nearest(
     k: int = 20,
     directions: int = 64,
     share: float = 0.6,
-    candidates: float = 0.3,
+    candidates: float = 0.5,
     width: float = 1.1,
     growth: float = 1.1,
     shard_rows: int = 8192,

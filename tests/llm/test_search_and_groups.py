@@ -10,6 +10,8 @@ import pytest
 import xxhash
 
 from fitserve.llm import components, neighbours, simhash, substrings
+from fitserve.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def words_of(text):
@@ -45,6 +47,30 @@ def test_nearest_returns_all_candidates_when_few(spark):
     assert neighbours.nearest(table.limit(0), table, k=20).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e-170, 1e150])
+def test_nearest_ends_for_components_of_any_size(spark, size):
+    rows = [(i, [size * (i % 7 + 1), size * (i % 11 - 5)]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert nearest_count(table) == 20
+
+
+def nearest_count(table):
+    return neighbours.nearest(table, table.where("vec_id = 0"), k=20).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_nearest_finds_nine_in_ten(spark, scale):
+    table = read_table(spark, data_dir(scale), "embeddings")
+    usable = {r["vec_id"]: np.array(r["embedding"]) for r in neighbours.usable_vectors(table).collect()}
+    ids, vectors = np.array(sorted(usable)), np.stack([usable[i] for i in sorted(usable)])
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20).groupBy("query_id").agg({"vec_id": "collect_set"}).collect()
+    hits = 0
+    for query, got in found:
+        order = [i for i in ids[np.lexsort((ids, -(vectors @ usable[query])))] if i != query]
+        hits += len(set(order[:20]) & set(got))
+    assert hits >= 0.9 * 20 * len(found)
+
+
 def plain_fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
