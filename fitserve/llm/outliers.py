@@ -74,94 +74,130 @@ def _features() -> list[Column]:
     ]
 
 
-def _distance(x: list[Column], centre: list[Column], spread: list[list[Column]]) -> Column:
-    """Squared Mahalanobis distance, by forward substitution through `spread`, a Cholesky factor."""
+def _distance(features: list[str]) -> Column:
+    """Squared Mahalanobis distance from the centre c, by forward substitution through s, a Cholesky factor."""
     solved: list[Column] = []
-    for i, value in enumerate(x):
-        rest = reduce(lambda a, b: a - b, (spread[i][j] * solved[j] for j in range(i)), value - centre[i])
-        solved.append(rest / spread[i][i])
+    for i, feature in enumerate(features):
+        rest = reduce(lambda a, b: a - b, (F.col(f"s{i}{j}") * solved[j] for j in range(i)), F.col(feature) - F.col(f"c{i}"))
+        solved.append(rest / F.col(f"s{i}{i}"))
     return reduce(lambda a, b: a + b, (z * z for z in solved))
 
 
-def robust_distance(rows: DataFrame, groups: list[str], features: list[str], floor: list[float], share: float = 0.5, steps: int = 4) -> DataFrame:
-    """Add `distance`, each row's squared Mahalanobis distance from its group's robust centre.
+def _sent(table: DataFrame, rows: int = 100_000) -> DataFrame:
+    """A written table of group values, sent to every task if it has at most `rows` rows."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
+def robust_spread(rows: DataFrame, keys: list[str], features: list[str], floor: list[float], share: float = 0.5, steps: int = 4) -> DataFrame:
+    """Each group's robust centre (c0, c1, ...), covariance (v00, v10, v11, ...) and number of rows n.
 
     The estimate starts from each feature's median and median deviation. Each concentration step
     takes the `share` of a group's rows that is closest so far and recomputes centre and covariance
     from it, which never raises the covariance's determinant. `floor` is the least standard
     deviation of each feature: a feature that is equal in most documents then still has a scale.
-    Groups are only aggregated, never gathered. `rows` is read repeatedly, so pass a written table.
+    Rows are aggregated within tasks first. `rows` is read repeatedly, so pass a written table.
     """
-    p, names = len(features), [f"_x{i}" for i in range(len(features))]
-    rows = rows.withColumns({f"_g{i}": F.coalesce(F.col(g).cast("string"), F.lit("\0")) for i, g in enumerate(groups)})
-    keys = [f"_g{i}" for i in range(len(groups))]
-    data = rows.select(*keys, *(F.col(f).alias(n) for f, n in zip(features, names)))
-    medians = data.groupBy(keys).agg(*(F.percentile_approx(n, 0.5, 1000).alias(f"c{i}") for i, n in enumerate(names)))
-    # Groups' values are written before they are joined: Spark then sends them to the rows, and doesn't gather a group's rows.
-    medians = write_table(medians, new_run_dir(rows.sparkSession, "medians"))
-    off = data.join(medians, keys).groupBy(keys).agg(
-        *(F.first(f"c{i}").alias(f"c{i}") for i in range(p)),
-        *(F.percentile_approx(F.abs(F.col(n) - F.col(f"c{i}")), 0.5, 1000).alias(f"d{i}") for i, n in enumerate(names)),
-    )
-    model = off.select(*keys, *(f"c{i}" for i in range(p)), *(
-        (F.greatest(1.4826 * F.col(f"d{i}"), F.lit(floor[i])) if i == j else F.lit(0.0)).alias(f"s{i}{j}") for i in range(p) for j in range(i + 1)))
-
-    def distance(columns: list[str]) -> Column:
-        return _distance([F.col(c) for c in columns], [F.col(f"c{i}") for i in range(p)], [[F.col(f"s{i}{j}") for j in range(i + 1)] for i in range(p)])
-
-    for step in range(steps):
-        model = write_table(model, new_run_dir(rows.sparkSession, "robust-centres"))
-        measured = data.join(model, keys).select(*keys, *names, distance(names).alias("_d"))
+    p, spark = range(len(features)), rows.sparkSession
+    data = rows.select(*keys, *features)
+    medians = data.groupBy(keys).agg(F.count(F.lit(1)).alias("n"), *(F.percentile_approx(f, 0.5, 1000).alias(f"c{i}") for i, f in enumerate(features)))
+    medians = _sent(write_table(medians, new_run_dir(spark, "medians")))
+    off = data.join(medians, keys).groupBy(keys).agg(*(F.percentile_approx(F.abs(F.col(f) - F.col(f"c{i}")), 0.5, 1000).alias(f"d{i}") for i, f in enumerate(features)))
+    spread = off.join(medians, keys).select(*keys, "n", *(f"c{i}" for i in p), *(
+        (F.pow(1.4826 * F.col(f"d{i}"), F.lit(2)) if i == j else F.lit(0.0)).alias(f"v{i}{j}") for i in p for j in range(i + 1)))
+    for _ in range(steps):
+        spread = write_table(spread, new_run_dir(spark, "robust-centres"))
+        measured = data.join(_sent(spread.transform(_cholesky, floor)), keys).select(*keys, *features, _distance(features).alias("_d"))
         cut = measured.groupBy(keys).agg(F.percentile_approx("_d", share, 1000).alias("_cut"))
-        cut = write_table(cut, new_run_dir(rows.sparkSession, "distance-cuts"))
-        close = measured.join(cut, keys).where("_d <= _cut")
-        sums = close.groupBy(keys).agg(*(F.avg(n).alias(f"c{i}") for i, n in enumerate(names)), *(
-            F.covar_pop(names[i], names[j]).alias(f"v{i}{j}") for i in range(p) for j in range(i + 1)))
-        model = _cholesky(sums, keys, p, floor)
-    model = write_table(model, new_run_dir(rows.sparkSession, "robust-centres"))
-    return rows.join(model, keys).select(*(c for c in rows.columns if c not in keys), distance(features).alias("distance"))
+        cut = _sent(write_table(cut, new_run_dir(spark, "distance-cuts")))
+        sums = measured.join(cut, keys).where("_d <= _cut").groupBy(keys).agg(*(F.avg(f).alias(f"c{i}") for i, f in enumerate(features)), *(
+            F.covar_pop(features[i], features[j]).alias(f"v{i}{j}") for i in p for j in range(i + 1)))
+        spread = sums.join(medians.select(*keys, "n"), keys)
+    return write_table(spread, new_run_dir(spark, "robust-centres"))
 
 
-def _cholesky(sums: DataFrame, keys: list[str], p: int, floor: list[float]) -> DataFrame:
-    """The lower factor s of each group's covariance v, one column after another."""
+def _cholesky(spread: DataFrame, floor: list[float]) -> DataFrame:
+    """Add the lower factor s of each group's covariance v, one column after another."""
+    p = len(floor)
     for j in range(p):
         for i in range(j, p):
             rest = reduce(lambda a, b: a - b, (F.col(f"s{i}{k}") * F.col(f"s{j}{k}") for k in range(j)), F.col(f"v{i}{j}"))
             value = F.sqrt(F.greatest(rest, F.lit(floor[i] ** 2))) if i == j else rest / F.col(f"s{j}{j}")
-            sums = sums.withColumn(f"s{i}{j}", value)
-    return sums.select(*keys, *(f"c{i}" for i in range(p)), *(f"s{i}{j}" for i in range(p) for j in range(i + 1)))
+            spread = spread.withColumn(f"s{i}{j}", value)
+    return spread
+
+
+def source_spread(rows: DataFrame, features: list[str], floor: list[float], prior: int = 20) -> DataFrame:
+    """Centre and spread of the documents of each _lang and _source, ready for measuring distances.
+
+    The estimate of a source with n documents is mixed with that of its language, as if `prior`
+    documents of the language belonged to it. So a large source is judged by its own style and a
+    small one mostly by its language's, without a size at which the rule changes.
+    """
+    p = range(len(features))
+    own = robust_spread(rows, ["_lang", "_source"], features, floor)
+    names = [f"c{i}" for i in p] + [f"v{i}{j}" for i in p for j in range(i + 1)]
+    shared = robust_spread(rows, ["_lang"], features, floor).select("_lang", *(F.col(x).alias(f"l{x}") for x in names))
+    both = own.join(_sent(shared), "_lang").withColumn("w", F.col("n") / (F.col("n") + prior))
+
+    def mixed(x: str) -> Column:
+        return F.col("w") * F.col(x) + (1 - F.col("w")) * F.col(f"l{x}")
+
+    def apart(i: int) -> Column:
+        return F.col(f"c{i}") - F.col(f"lc{i}")
+
+    spread = both.select("_lang", "_source", *(mixed(f"c{i}").alias(f"c{i}") for i in p), *(
+        (mixed(f"v{i}{j}") + F.col("w") * (1 - F.col("w")) * apart(i) * apart(j)).alias(f"v{i}{j}") for i in p for j in range(i + 1)))
+    return write_table(_cholesky(spread, floor), new_run_dir(rows.sparkSession, "source-spread"))
 
 
-def judge_documents(documents: DataFrame, limit: float = 40.0, group_rows: int = 20) -> DataFrame:
+_SCALED = [f"_{f}" for f in FEATURES]
+_FLOOR = [0.08, 0.05, 0.15, 0.2]
+_ADDED = ["base_failed", "distance", "kept"]
+
+
+def _prepare(documents: DataFrame) -> DataFrame:
+    """The statistics of each document with base_failed, the features and its group; without text."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    stats = text_statistics(documents.drop(*_ADDED)).withColumn("base_failed", failed).withColumns(dict(zip(_SCALED, _features())))
+    return stats.withColumns({"_lang": F.coalesce("lang", F.lit("\0")), "_source": F.coalesce("source", F.lit("\0"))})
+
+
+def _judge(stats: DataFrame, spread: DataFrame, limit: float) -> DataFrame:
+    """Add distance and kept to prepared documents."""
+    names = [c for c in stats.columns if c not in (*_SCALED, "_lang", "_source")]
+    # The document's columns travel as one, so that their names can't clash with those of the estimate.
+    rows = stats.select("_lang", "_source", *_SCALED, F.struct(*names).alias("_row"))
+    distance = F.when(~F.col("_row.base_failed"), _distance(_SCALED)).alias("distance")
+    measured = rows.join(_sent(spread), ["_lang", "_source"], "left").select("_row.*", distance)
+    return measured.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
+
+
+def _learn(stats: DataFrame) -> DataFrame:
+    return source_spread(stats.where("not base_failed"), _SCALED, _FLOOR)
+
+
+def judge_documents(documents: DataFrame, limit: float = 40.0) -> DataFrame:
     """Every column of `documents` but text, the statistics, base_failed, distance and kept.
 
     base_failed marks texts of fewer than 50 words, or with over half their words in repeated runs.
-    The others are kept if their squared Mahalanobis distance is at most `limit`; only they shape
-    the estimates. Documents of a language and source with fewer than `group_rows` of them are
-    measured with all such documents of their language; 20 are five for each statistic. Null languages and sources are values like
-    any other. Each row is judged by itself, so repeated rows give repeated results.
+    The others are kept if their squared Mahalanobis distance from the centre of their language and
+    source is at most `limit`; only they shape the estimates. Null languages and sources are values
+    like any other. Each row is judged by itself, so repeated rows give repeated results. Columns
+    that already have the name of an added one are replaced.
 
     Repeated words and repeated lines only count together with other statistics: by themselves they
     add at most about 22 and 25 to the distance, since good documents differ much in them.
     """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    stats = text_statistics(documents).withColumn("base_failed", failed).withColumns(dict(zip([f"_{f}" for f in FEATURES], _features())))
-    stats = write_table(stats, new_run_dir(documents.sparkSession, "text-statistics"))
-    lang, source = F.coalesce("lang", F.lit("\0")).alias("_lang"), F.coalesce("source", F.lit("\0")).alias("_source")
-    sizes = stats.where("not base_failed").groupBy(lang, source).count().where(F.col("count") >= group_rows).select("_lang", "_source", F.lit(True).alias("_own"))
-    sizes = write_table(sizes, new_run_dir(documents.sparkSession, "group-sizes"))
-    passed = stats.where("not base_failed").select("*", lang, source).join(sizes, ["_lang", "_source"], "left")
-    passed = passed.withColumn("_source", F.when(F.col("_own"), F.col("_source")).otherwise(F.lit("\1")))
-    measured = robust_distance(passed, ["_lang", "_source"], [f"_{f}" for f in FEATURES], [0.08, 0.05, 0.15, 0.2])
-    names = [c for c in stats.columns if c not in [f"_{f}" for f in FEATURES]]
-    judged = measured.select(*names, "distance", (F.col("distance") <= limit).alias("kept"))
-    return judged.unionByName(stats.where("base_failed").select(*names, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
-
-
-def drop_outliers(documents: DataFrame) -> DataFrame:
+    stats = write_table(_prepare(documents), new_run_dir(documents.sparkSession, "text-statistics"))
+    return _judge(stats, _learn(stats), limit)
+
+
+def drop_outliers(documents: DataFrame, limit: float = 40.0) -> DataFrame:
     """The documents that `judge_documents` keeps, columns unchanged.
 
-    Each row travels with its statistics, so its verdict is its own whatever its doc_id.
+    Each row travels with its statistics, so its verdict is its own whatever its doc_id. The
+    statistics are computed a second time for that, so no text is stored on the way.
     """
-    whole = documents.select("text", "lang", "source", F.struct(*documents.columns).alias("_document"))
-    return judge_documents(whole).where("kept").select("_document.*")
+    stats = write_table(_prepare(documents.select("text", "lang", "source")), new_run_dir(documents.sparkSession, "text-statistics"))
+    whole = _prepare(documents.select("text", "lang", "source", F.struct(*documents.columns).alias("_document")))
+    return _judge(whole, _learn(stats), limit).where("kept").select("_document.*")

@@ -92,11 +92,13 @@ def fit_rules(labelled: DataFrame, label: str = "quality", trees: int = 12, dept
     """Fit the ensemble to rows with doc_id, STATISTICS and a 0/1 `label`; rows without a label are ignored.
 
     At most `rows` rows are used, those whose doc_id has the smallest hash, so the fit doesn't
-    depend on the size or layout of the cluster. With fewer than two classes every score is the
-    share of label 1, or 0.5 where no row has a label.
+    depend on the size or layout of the cluster; rows with larger hashes never leave their tasks.
+    With fewer than two classes every score is the share of label 1, or 0.5 where no row has a label.
     """
     known = labelled.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("double").alias("label"), *STATISTICS)
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label", *STATISTICS).limit(rows).toPandas().drop(columns="doc_id")
+    drawn = min(1.0, (rows + 10 * rows**0.5) / max(1, known.count()))  # ten standard deviations to spare
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) <= int(drawn * (1 << 40)))
+    sample = known.orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), F.xxhash64("doc_id"), "doc_id", "label", *STATISTICS).limit(rows).toPandas().drop(columns="doc_id")
     share = float(sample["label"].mean()) if len(sample) else 0.5
     if share in (0.0, 0.5, 1.0) and sample["label"].nunique() < 2:
         return RuleEnsemble(float(np.log((share + 1e-6) / (1 - share + 1e-6))), [])
@@ -135,8 +137,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
 def drop_low_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents that score at least `threshold`, columns unchanged.
 
-    Each row travels with its statistics, so its score is its own whatever its doc_id.
+    Each row travels with its statistics, so its score is its own whatever its doc_id. The
+    statistics are computed a second time for that, so no text is stored on the way.
     """
-    stats = write_table(text_statistics(documents, whole=True), new_run_dir(documents.sparkSession, "quality-statistics"))
-    good = stats.where(_learn(stats, labels).score() >= threshold)
+    stats = write_table(text_statistics(documents), new_run_dir(documents.sparkSession, "quality-statistics"))
+    good = text_statistics(documents, whole=True).where(_learn(stats, labels).score() >= threshold)
     return good.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in documents.columns))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fitserve.llm.components import smallest_reachable
+from fitserve.llm.rows import ROW_KEY, with_row_keys
 from fitserve.plans.outputs import write_table
 from fitserve.session import new_run_dir
 
@@ -43,15 +44,17 @@ def fingerprint(text: str, shingle: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and fingerprint (a long with the 64 bits) of every document; a null text counts as empty."""
+def fingerprints(documents: DataFrame, shingle: int = 3, seed: int = 42, carried: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns `carried` and fingerprint (a long with the 64 bits) of every document; a null text counts as empty."""
+    given = documents.select(F.col("doc_id").cast("long"), "text", *carried)
+    names = ["doc_id", *carried]
 
     def run(batches):
         for batch in batches:
             found = np.fromiter((fingerprint(x or "", shingle, seed) for x in batch.column("text").to_pylist()), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found.view(np.int64))], [*names, "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return given.mapInArrow(run, given.select(*names).schema.add("fingerprint", "long"))
 
 
 class VantageTree:
@@ -148,8 +151,13 @@ def link_near(documents: DataFrame, shingle: int = 3, reach: int = 3, shard_rows
     hands on links to the first member of a component, and at most `sample` fingerprints reach the
     driver, to place the vantage points. Rows without doc_id link nothing and have no component_id.
     """
-    spark = documents.sparkSession
-    prints = write_table(fingerprints(documents, shingle), new_run_dir(spark, "fingerprints"))
+    prints = write_table(fingerprints(documents, shingle), new_run_dir(documents.sparkSession, "fingerprints"))
+    return _link_prints(prints, reach, shard_rows, sample)
+
+
+def _link_prints(prints: DataFrame, reach: int, shard_rows: int = 32_768, sample: int = 20_000) -> DataFrame:
+    """`link_near` for a written table of doc_id and fingerprint."""
+    spark = prints.sparkSession
     groups = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = write_table(groups, new_run_dir(spark, "fingerprint-groups"))
     total = groups.count()
@@ -179,18 +187,18 @@ def link_near(documents: DataFrame, shingle: int = 3, reach: int = 3, shard_rows
 def drop_near_copies(documents: DataFrame, shingle: int = 3, reach: int = 3) -> DataFrame:
     """Keep one document of each component: the one with the smallest doc_id.
 
-    Rows are told apart by a number of their own, so different texts with the same doc_id all stay.
-    Rows without doc_id all stay. Columns are unchanged.
+    Rows are told apart by their place in the table's files, so different texts with the same doc_id
+    all stay, and texts are only read. Rows without doc_id all stay. Columns are unchanged.
     """
     spark = documents.sparkSession
-    # Written, since numbers given anew at each reading could fall to other rows.
-    rows = write_table(documents.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "numbered-documents"))
-    named = rows.where("doc_id is not null")
-    linked = link_near(named.select(F.col("_row").alias("doc_id"), "text"), shingle, reach)
-    linked = write_table(linked.select(F.col("doc_id").alias("_row"), "component_id"), new_run_dir(spark, "near-copies"))
+    keyed = with_row_keys(documents)
+    prints = fingerprints(keyed.where("doc_id is not null"), shingle, carried=tuple(ROW_KEY))
+    prints = write_table(prints.withColumn("id", F.monotonically_increasing_id()), new_run_dir(spark, "fingerprints"))
+    linked = _link_prints(prints.select(F.col("id").alias("doc_id"), "fingerprint"), reach)
+    linked = write_table(linked.select(F.col("doc_id").alias("id"), "component_id"), new_run_dir(spark, "near-copies"))
     shared = linked.groupBy("component_id").count().where("count > 1").select("component_id")
-    members = linked.join(shared, "component_id").join(named.select("_row", "doc_id"), "_row")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_first"))
-    dropped = members.join(first, "component_id").where("_row != _first").select("_row")
+    members = linked.join(shared, "component_id").join(prints, "id")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "id"))["id"].alias("first"))
+    dropped = members.join(first, "component_id").where("id != first").select(*ROW_KEY)
     dropped = write_table(dropped, new_run_dir(spark, "dropped-copies"))
-    return rows.join(dropped, "_row", "left_anti").select(*documents.columns)
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*documents.columns)

@@ -196,8 +196,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, phrase: int = 6, shar
 
     A task holds one shard of about `shard_bytes` of text, or a single longer document.
     """
-    rest = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    texts = documents.select(*rest, F.coalesce("text", F.lit("")).alias("text"))
+    others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
+    # The other columns travel as one, so that their names can't clash with those used here.
+    texts = documents.select("doc_id", F.struct(*others).alias("rest"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("doc_id").orderBy("text")
     known = texts.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = known.select(F.sum(F.octet_length("text")), F.count(F.lit(1)), F.count_distinct("doc_id")).first()
@@ -243,8 +244,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, phrase: int = 6, shar
                 kept.append(" ".join(compress(found, stays.tolist())))
                 n_words.append(len(found))
                 n_removed.append(len(found) - int(stays.sum()))
-            arrays = [*(batch.column(c) for c in rest), pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, [*rest, "text", "n_words", "n_removed"])
+            arrays = [batch.column("rest"), pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["rest", "text", "n_words", "n_removed"])
 
-    schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in rest) + ", text string, n_words long, n_removed long"
-    return texts.withColumn("copy", numbered.cast("long")).join(cuts, "doc_id", "left").mapInArrow(cut, schema)
+    schema = texts.select("rest", "text").schema.add("n_words", "long").add("n_removed", "long")
+    cleaned = texts.withColumn("copy", numbered.cast("long")).join(cuts, "doc_id", "left").mapInArrow(cut, schema)
+    return cleaned.select(*(F.col("rest")[c].alias(c) for c in others), "text", "n_words", "n_removed")

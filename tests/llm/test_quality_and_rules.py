@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
 
+import numpy as np
+
 import corpus_pipeline
-from fitserve.llm import outliers, quality
+from fitserve.llm import outliers, quality, simhash, substrings
 from fitserve.sources.tables import read_table
 
 
@@ -73,12 +76,47 @@ def test_small_source_is_judged_by_its_own_style(spark):
     assert outliers.judge_documents(table).where("kept").count() >= 275
 
 
-def test_robust_distance_ignores_the_outlying_part(spark):
-    r = random.Random(2)
-    rows = [("g", r.gauss(0, 1), r.gauss(0, 2)) for _ in range(700)] + [("g", r.gauss(30, 1), r.gauss(-40, 1)) for _ in range(300)]
-    table = spark.createDataFrame(rows, "g string, a double, b double")
-    found = outliers.robust_distance(table, ["g"], ["a", "b"], [0.01, 0.01]).collect()
-    assert max(x["distance"] for x in found if x["a"] < 10) < min(x["distance"] for x in found if x["a"] > 10)
+def plain_spread(x, floor, steps=4):
+    """Centre and covariance of the closest half of `x`, step by step."""
+    centre = np.median(x, axis=0)
+    spread = np.diag(np.maximum(1.4826 * np.median(abs(x - centre), axis=0), floor) ** 2)
+    for _ in range(steps):
+        off = x - centre
+        distance = (off * np.linalg.solve(spread, off.T).T).sum(axis=1)
+        close = x[distance <= np.sort(distance)[math.ceil(len(x) / 2) - 1]]
+        centre, spread = close.mean(axis=0), np.cov(close.T, bias=True)
+    return centre, spread
+
+
+def test_robust_spread_matches_plain_version(spark):
+    rng = np.random.default_rng(2)
+    groups = {g: np.vstack([rng.normal(0, (1, 2), (701, 2)) @ [[1, 0.4], [0, 1]], rng.normal((30, -40), 1, (300, 2))]) + i for i, g in enumerate("ab")}
+    table = spark.createDataFrame([(g, *map(float, row)) for g, x in groups.items() for row in x], "g string, x double, y double")
+    for r in outliers.robust_spread(table, ["g"], ["x", "y"], [0.01, 0.01]).collect():
+        centre, spread = plain_spread(groups[r["g"]], 0.01)
+        assert r["n"] == 1001
+        assert np.allclose([r["c0"], r["c1"]], centre, atol=0.1)
+        assert np.allclose([r["v00"], r["v10"], r["v11"]], [spread[0, 0], spread[1, 0], spread[1, 1]], rtol=0.15, atol=0.1)
+
+
+def test_sources_of_every_size_follow_one_rule(spark):
+    r = random.Random(7)
+    plain = [(i, prose(r, r.randrange(60, 300)), "en", "large") for i in range(300)]
+    for size in (3, 19, 21, 60):
+        some = [(1000 + i, prose(r, r.randrange(60, 300)), "en", "small") for i in range(size)]
+        table = spark.createDataFrame(plain + some, "doc_id long, text string, lang string, source string")
+        assert outliers.judge_documents(table).where("kept AND source = 'small'").count() >= size - 1
+
+
+def test_columns_may_have_any_name(spark):
+    r = random.Random(8)
+    table = spark.createDataFrame([(i, prose(r, 80), "en", "s") for i in range(30)], "doc_id long, text string, lang string, source string")
+    table = table.selectExpr("*", "1 AS distance", "2 AS kept", "3 AS copy", "4 AS places", "5 AS sizes", "6 AS shard", "7 AS rest", "8 AS w", "9 AS c0")
+    assert outliers.judge_documents(table).where("kept").count() >= 29
+    for cleaned in (outliers.drop_outliers(table), substrings.remove_repeats(table), simhash.drop_near_copies(table)):
+        assert cleaned.count() >= 29
+        assert set(table.columns) <= set(cleaned.columns)
+        assert tuple(cleaned.select("distance", "kept", "copy", "places", "sizes", "shard", "rest", "w", "c0").first()) == tuple(range(1, 10))
 
 
 def test_filters_judge_rows_that_share_an_id_apart(spark, sf001):
