@@ -8,13 +8,15 @@ Layout under a store root (a folder every executor can reach):
     messages/                                          announcements on named channels
 
 A version's files are written first and its `model_versions` row last, so a reader that only
-trusts rows never sees a half-written model. Older versions are kept; their folders stay valid
-for readers that loaded them lazily.
+trusts rows never sees a half-written model. The row also says when the version was published, on
+how many rows it was trained and with which parameters. Older versions are kept; their folders stay
+valid for readers that loaded them lazily.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from fitserve.operators.factors import FactorModel
 from fitserve.operators.network import Network
 
-VERSIONS_SCHEMA = "name string, version bigint, kind string, path string, created_at timestamp"
+VERSIONS_SCHEMA = "name string, version bigint, kind string, path string, created_at timestamp, training_rows bigint, parameters string"
 MESSAGES_SCHEMA = "channel string, data string, sent_at timestamp"
 
 
@@ -71,8 +73,13 @@ class ModelStore:
         latest = self.latest_version(name)
         return 0 if latest is None else latest + 1
 
-    def _record(self, name: str, version: int, kind: str) -> None:
-        row = [(name, int(version), kind, self.version_dir(name, version), dt.datetime.now(dt.timezone.utc))]
+    def record(
+        self, name: str, version: int, kind: str, training_rows: int | None = None, parameters: dict | None = None,
+        published_at: dt.datetime | None = None,
+    ) -> None:
+        """Publish a version whose folder is complete; everything in that folder appears at once."""
+        stated = None if parameters is None else json.dumps(parameters, sort_keys=True)
+        row = [(name, int(version), kind, self.version_dir(name, version), published_at or dt.datetime.now(dt.timezone.utc), training_rows, stated)]
         self.spark.createDataFrame(row, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
 
     def _resolve(self, name: str, version: int | None) -> int:
@@ -86,33 +93,44 @@ class ModelStore:
 
     # --- factor models --------------------------------------------------------------------
 
-    def save_factors(self, name: str, model: FactorModel, version: int | None = None, id_map: DataFrame | None = None) -> int:
+    def save_factors(
+        self, name: str, model: FactorModel, version: int | None = None, id_map: DataFrame | None = None,
+        training_rows: int | None = None, parameters: dict | None = None,
+    ) -> int:
         """Write both factor tables (and the id map) into a new version folder, then record it."""
         version = self.next_version(name) if version is None else version
         if self.has_version(name, version):
             return version
-        folder = self.version_dir(name, version)
+        self.write_factors(self.version_dir(name, version), model, id_map)
+        self.record(name, version, "factors", training_rows, parameters)
+        return version
+
+    def write_factors(self, folder: str, model: FactorModel, id_map: DataFrame | None = None) -> FactorModel:
+        """Write both factor tables (and the id map) without publishing them; returns the model as written."""
         model.users.select("id", F.col("features").cast("array<double>")).write.mode("overwrite").parquet(os.path.join(folder, "users"))
         model.items.select("id", F.col("features").cast("array<double>")).write.mode("overwrite").parquet(os.path.join(folder, "items"))
         if id_map is not None:
             id_map.write.mode("overwrite").parquet(os.path.join(folder, "id_map"))
-        self._record(name, version, "factors")
-        return version
+        return self._read_factors(folder)
 
-    def load_factors(self, name: str, version: int | None = None) -> FactorModel:
-        version = self._resolve(name, version)
-        folder = self.version_dir(name, version)
+    def _read_factors(self, folder: str, version: int | None = None) -> FactorModel:
         users = self.spark.read.parquet(os.path.join(folder, "users"))
         items = self.spark.read.parquet(os.path.join(folder, "items"))
         return FactorModel(users, items, version)
 
+    def load_factors(self, name: str, version: int | None = None) -> FactorModel:
+        version = self._resolve(name, version)
+        return self._read_factors(self.version_dir(name, version), version)
+
     def load_id_map(self, name: str, version: int | None = None) -> DataFrame:
         version = self._resolve(name, version)
         return self.spark.read.parquet(os.path.join(self.version_dir(name, version), "id_map"))
 
     # --- networks -------------------------------------------------------------------------
 
-    def save_classifier(self, name: str, net: Network, version: int | None = None) -> int:
+    def save_classifier(
+        self, name: str, net: Network, version: int | None = None, training_rows: int | None = None, published_at: dt.datetime | None = None
+    ) -> int:
         """Write layer parameters and the class dictionary into a new version folder, then record it."""
         version = self.next_version(name) if version is None else version
         if self.has_version(name, version):
@@ -123,7 +141,7 @@ class ModelStore:
         self.spark.createDataFrame(classes, "class_index int, label string").coalesce(1).write.mode("overwrite").parquet(
             os.path.join(folder, "classes")
         )
-        self._record(name, version, "network")
+        self.record(name, version, "network", training_rows, published_at=published_at)
         return version
 
     def load_classifier(self, name: str, version: int | None = None) -> Network:

@@ -30,6 +30,17 @@ STOP_SCHEMA = "channel string, seq bigint"
 Builder = Callable[[int], object]
 
 
+def announced_versions(commands: DataFrame, channel: str) -> DataFrame:
+    """The versions that NEW_MODEL messages on a channel announce: version (the message's seq) and sent_at.
+
+    Messages after the channel's first KILL, in order of seq, no longer count.
+    """
+    own = commands.where(F.col("channel") == channel)
+    stop = own.where(F.col("data") == KILL).agg(F.min("seq").alias("stop"))
+    announced = own.where(F.col("data") == "NEW_MODEL").crossJoin(F.broadcast(stop))
+    return announced.where("stop IS NULL OR seq < stop").select(F.col("seq").alias("version"), "sent_at")
+
+
 class CommandState:
     """Build log and stopped channels, kept as append-only tables under a folder."""
 
