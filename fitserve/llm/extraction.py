@@ -44,48 +44,58 @@ _NAMES = set(
 )
 # Of these, the names of parts that follow or cover an article and can be longer than it.
 _SURE_NAMES = set("comment comments consent cookie cookies copyright discussion disqus gdpr related replies reply respond".split())
+# Words that go with such names in layouts. Any other word makes a name doubtful, as in share-price or related-work.
+_PARTS = set(
+    "area bar block body bottom box btn button buttons card center col column container content feed group head heading icon icons inner "
+    "item items left leaderboard link links list main media message module news outer page panel post posts right row section site slot small "
+    "stories text title top unit wrap wrapper".split()
+)
 # Beside one of these, a name only says what else the page has: has-sidebar, comments-open.
 _STATES = set("closed disabled enabled free has hide no non not open show with without".split())
 _CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article", "heading"]
+_RIGHTS = re.compile(r"©|\(c\) *\d{4}|\bcopyright\b|\ball rights reserved\b", re.I)
+
+FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article", "heading", "doubtful", "rights"]
 
 
 def _says_around(tag: str, attributes: str) -> int:
-    """Whether an element calls itself something other than the article, or is hidden: 2 if that is
-    sure, and 1 if it can also be the name of a frame around the article."""
+    """Whether an element calls itself something other than the article, or is hidden: 3 if that is
+    sure, 2 if it can also be the name of a frame around the article, and 1 if the name is doubtful."""
     if tag in ("body", "html", "article", "main"):
         return 0
     found = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return 2
+            return 3
         if name == "style":
             if "display:none" in value.replace(" ", ""):
-                return 2
+                return 3
         elif name != "id" or tag not in _HEADINGS:
             for part in value.split():
                 words = re.findall("[a-z]+", part)
                 # An id of many words is a title that links can lead to.
                 if _NAMES.isdisjoint(words) or not _STATES.isdisjoint(words) or name == "id" and len(words) > 3:
                     continue
-                found = max(found, 1 if _SURE_NAMES.isdisjoint(words) else 2)
+                others = [w for w in words if w not in _NAMES and w not in _PARTS and len(w) > 3]  # short ones are prefixes
+                found = max(found, 1 if others else 2 if _SURE_NAMES.isdisjoint(words) else 3)
     return found
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
+def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool, bool, bool]]:
     """The text blocks of a page in order: text, words, share of words in links, and whether markup
-    says that it lies around the article, that it lies inside it, and that it is a heading.
+    says that it lies around the article, that it lies inside it, that it is a heading, and that its
+    place has a doubtful name; and whether it states rights.
 
     Layout elements are often named after what stands beside the article. So a name doesn't count if
     its element holds the longest article element, or, where that is shorter than the text outside
     of article elements, several blocks with over half of the words. Nothing around a main element
     counts inside it.
     """
-    blocks: list[tuple[str, int, float, bool, bool, bool]] = []
-    # Open elements: tag, surely around, number of the innermost named element, number of the article.
-    stack: list[tuple[str, bool, int, int]] = []
+    blocks: list[tuple[str, int, float, bool, bool, bool, bool, bool]] = []
+    # Open elements: tag, surely around, number of the innermost named element, number of the article, doubtful.
+    stack: list[tuple[str, bool, int, int, bool]] = []
     places: list[tuple[bool, int, int]] = []  # the same for each block
     parents = [0]  # the named element around each named element
     outside = [0]  # the named element around each article
@@ -96,9 +106,11 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
     def close() -> None:
         words = unescape("".join(text)).split()
         if words:
-            places.append(stack[-1][1:] if stack else (False, 0, 0))
+            places.append(stack[-1][1:4] if stack else (False, 0, 0))
             heading = any(x[0] in _HEADINGS for x in stack[-2:])
-            blocks.append((" ".join(words), len(words), len(unescape(" ".join(linked)).split()) / len(words), places[-1][0], places[-1][2] > 0, heading))
+            found, share = " ".join(words), len(unescape(" ".join(linked)).split()) / len(words)
+            doubtful, rights = bool(stack) and stack[-1][4], len(words) < 60 and bool(_RIGHTS.search(found))
+            blocks.append((found, len(words), share, places[-1][0], places[-1][2] > 0, heading, doubtful, rights))
         text.clear()
         linked.clear()
 
@@ -128,18 +140,18 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
         else:
             while stack and stack[-1][0] in _CLOSED_BY_NEXT.get(tag, ()):
                 stack.pop()
-            around, name, article = stack[-1][1:] if stack else (False, 0, 0)
+            around, name, article, doubtful = stack[-1][1:] if stack else (False, 0, 0, False)
             if tag == "main":
-                around, name = False, 0
+                around, name, doubtful = False, 0, False
             if tag in ("article", "main") and not article:
                 article = len(outside)
                 outside.append(name)
             says = _says_around(tag, mark[4]) if mark[4] else 0
-            if says == 1 or tag == "form":
+            if says == 2 or tag == "form":
                 parents.append(name)
                 name = len(parents) - 1
-            around = around or says == 2 or tag in _AROUND and tag != "form" and not (tag == "header" and article)
-            stack.append((tag, around, name, article))
+            around = around or says == 3 or tag in _AROUND and tag != "form" and not (tag == "header" and article)
+            stack.append((tag, around, name, article, doubtful or says == 1))
     text.append(html[at:])
     close()
     return _mark_named(blocks, places, parents, outside)
@@ -176,7 +188,7 @@ def block_features(blocks: list[tuple]) -> list[tuple[float, ...]]:
 def train_tree(spark: SparkSession, pages: list[str] = PAGES) -> tuple:
     """A decision tree for blocks, as nested (feature, threshold, at most, above) with a bool in each leaf.
 
-    In the labelled pages, the text of each block begins with `+` if it is main text and `-` if not.
+    In the labelled pages, the first word of each block begins with `+` if it is main text and `-` if not.
     """
     rows = []
     for page in pages:

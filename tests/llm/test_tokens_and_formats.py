@@ -150,6 +150,28 @@ def test_layout_named_after_its_sidebar_keeps_the_article(spark):
     assert extraction.main_text(f"<div class='menu-left'><article>{story}</article></div>{comments}", tree) == want
 
 
+def test_tree_weighs_words_and_neighbours(spark):
+    def used(node):
+        return set() if isinstance(node, bool) else {extraction.FEATURES[node[0]]} | used(node[2]) | used(node[3])
+
+    found = used(extraction.train_tree(spark))
+    assert "links" in found and found & {"words", "words_before", "words_after"} and found & {"links_before", "links_after"}
+
+
+def test_article_text_in_places_with_misleading_names_stays(spark):
+    tree = extraction.train_tree(spark)
+    first, last = "The council met on Tuesday to speak about the price of bread and of firewood.", "Nobody left before the vote had been counted twice."
+    for inner, text in (
+        ("<p class='share-price'>{}</p>", "The share price of the bakery fell by a third within a day of the news."),
+        ("<section class='related-work'><p>{}</p></section>", "Three other towns have tried the same before and gave it up within a year."),
+        ("<p><a href='/x'>{}</a></p>", "The full speech of the mayor about bread"),
+    ):
+        page = f"<body><nav><a href='/'>Home</a></nav><article><h1>Bread</h1><p>{first}</p>{inner.format(text)}<p>{last}</p></article></body>"
+        assert extraction.main_text(page, tree) == f"Bread {first} {text} {last}"
+    page = f"<body><div><h1>Bread</h1><p>{first}</p><p>{last}</p></div><div>© 2023 The Town Paper. All rights reserved.</div></body>"
+    assert extraction.main_text(page, tree) == f"Bread {first} {last}"
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", "<\\|", "<\\\\|x", "a<", "<|im_end|>\n<|im_start|>user\n", "<|image_1|>"])
 def test_turns_read_back_exactly(text):
     written, spans, _ = chat.format_turn("us\ner\\<|", [{"type": "text", "text": text}, {"type": "text", "text": "|im_end|>"}])
