@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,10 +86,9 @@ def movie_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_id_map(spark: SparkSession, folder: str, store: ModelStore | None = None, model: str = "movie") -> DataFrame:
-    """Dense ids for users and movies, stored in the folder of the model version they serve."""
+    """Dense ids for users and movies, published with the model version they serve."""
     store = store or ModelStore(spark, new_run_dir(spark, "id-map"))
-    path = os.path.join(store.version_dir(model, store.next_version(model)), "id_map")
-    return write_table(ids.entity_id_map(_ratings(spark, folder), _movies(spark, folder)), path)
+    return store.load_id_map(model, store.save_id_map(model, ids.entity_id_map(_ratings(spark, folder), _movies(spark, folder))))
 
 
 def parse_rating_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve.operators.factors import FactorModel
+from fitserve.operators.longest_first import by_length
 from fitserve.operators.network import Network
 
 VERSIONS_SCHEMA = "name string, version bigint, kind string, path string, created_at timestamp, training_rows bigint, parameters string"
@@ -108,20 +109,35 @@ class ModelStore:
     def write_factors(self, folder: str, model: FactorModel, id_map: DataFrame | None = None) -> FactorModel:
         """Write both factor tables (and the id map) without publishing them; returns the model as written."""
         model.users.select("id", F.col("features").cast("array<double>")).write.mode("overwrite").parquet(os.path.join(folder, "users"))
-        model.items.select("id", F.col("features").cast("array<double>")).write.mode("overwrite").parquet(os.path.join(folder, "items"))
+        by_length(model.items).write.mode("overwrite").parquet(os.path.join(folder, "items"))
         if id_map is not None:
             id_map.write.mode("overwrite").parquet(os.path.join(folder, "id_map"))
         return self._read_factors(folder)
 
     def _read_factors(self, folder: str, version: int | None = None) -> FactorModel:
         users = self.spark.read.parquet(os.path.join(folder, "users"))
-        items = self.spark.read.parquet(os.path.join(folder, "items"))
+        items = self.spark.read.parquet(os.path.join(folder, "items")).select("id", "features")
         return FactorModel(users, items, version)
 
     def load_factors(self, name: str, version: int | None = None) -> FactorModel:
         version = self._resolve(name, version)
         return self._read_factors(self.version_dir(name, version), version)
 
+    def load_items_by_length(self, name: str, version: int | None = None) -> DataFrame:
+        """The stored items with their vectors' lengths, for `operators.longest_first`."""
+        return self.spark.read.parquet(os.path.join(self.version_dir(name, self._resolve(name, version)), "items"))
+
+    def save_id_map(self, name: str, id_map: DataFrame) -> int:
+        """Publish a new version with this id map and the factors of the version before it.
+
+        Factors are stored under the original ids, so a new map doesn't touch them. Before the first
+        training there are none.
+        """
+        latest = self.latest_version(name)
+        nothing = self.spark.createDataFrame([], "id bigint, features array<double>")
+        model = FactorModel(nothing, nothing) if latest is None else self.load_factors(name, latest)
+        return self.save_factors(name, model, id_map=id_map)
+
     def load_id_map(self, name: str, version: int | None = None) -> DataFrame:
         version = self._resolve(name, version)
         return self.spark.read.parquet(os.path.join(self.version_dir(name, version), "id_map"))
