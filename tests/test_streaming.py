@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def test_command_stream_builds_and_stops(spark, tmp_path):
     assert "a" in command_stream.CommandState(spark, state).stopped()
 
 
+def test_channels_build_at_the_same_time(spark, tmp_path):
+    schema = "seq bigint, channel string, data string"
+    source, state, ckpt = (str(tmp_path / n) for n in ("source", "state", "ckpt"))
+    _drop(spark, [(1, "a", "BUILD_MODEL"), (2, "z", "BUILD_MODEL"), (3, "a", "KILL"), (4, "z", "BUILD_MODEL"), (5, "a", "BUILD_MODEL")], schema, source)
+    # The first two builds of each channel wait for the other channel's, so they only end side by side.
+    both = threading.Barrier(2, timeout=60)
+    builders = {c: (lambda v: both.wait() if v < 3 else None) for c in ("a", "z")}
+    command_stream.retrain_on_commands(_stream(spark, schema, source), builders, state, ckpt).awaitTermination()
+    versions = sorted((r.channel, r.version) for r in command_stream.CommandState(spark, state).builds().collect())
+    assert versions == [("a", 0), ("a", 1), ("z", 0), ("z", 2), ("z", 4)]
+
+
 def test_sketches_within_bounds(spark, sf001):
     ratings = read_table(spark, sf001, "movie_ratings")
     exact = {r.movie_id: r.n for r in ratings.groupBy("movie_id").agg(F.countDistinct("user_id").alias("n")).collect()}
