@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitserve.operators import labels, requests
+from fitserve.operators import drift, labels, requests
 from fitserve.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def parse_features(spark: SparkSession, folder: str) -> DataFrame:
 def reshape_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each request cut into samples of four values."""
     return requests.reshape_features(requests.parse_features(read_table(spark, folder, "feature_requests")))
+
+
+def monitor_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how far the requested measurements are from the training half's."""
+    return drift.feature_drift(read_table(spark, folder, "feature_requests"), _specimens(spark, folder))
