@@ -9,7 +9,9 @@ compared with the query exactly.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,24 +44,32 @@ class CollisionIndex:
         self.places = np.empty(order.shape, np.min_scalar_type(order.shape[1]))  # where each vector stands in each array
         np.put_along_axis(self.places, order, np.arange(order.shape[1]).astype(self.places.dtype)[None], axis=1)
 
-    def search(self, query: np.ndarray, k: int, enough: int, width: float, growth: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the vectors found nearest to `query`; at least `k` ids if there are as many."""
-        scaled = query / np.abs(query).max()
-        centre = (scaled / np.linalg.norm(scaled)) @ self.directions[:-1]
-        while True:
-            ends = [row.searchsorted((c - width, c + width)) for row, c in zip(self.sorted, centre)]
-            low, high = np.array(ends, self.places.dtype).T[:, :, None]
-            collisions = (self.places - low < high - low).sum(axis=0, dtype=np.uint16)  # below `low` wraps around
-            near = np.nonzero(collisions >= self.needed)[0]
-            if len(near) >= min(enough, len(self.vectors)):
-                break
-            width *= growth
-        scores = (self.vectors[near] * query).sum(axis=1)
-        best = near[np.argsort(-scores, kind="stable")[:k]]  # k distinct vectors have k ids at least
-        if len(best) < len(near):
-            best = near[scores >= scores[near == best[-1]][0]]
-        counts = [len(self.members[i]) for i in best]
-        return np.concatenate([self.members[i] for i in best]), np.repeat((self.vectors[best] * query).sum(axis=1), counts)
+    def _windows(self, centres: np.ndarray, width: float) -> np.ndarray:
+        """Where each query's window begins and ends in each array: direction, end, query."""
+        ends = [row.searchsorted((c - width, c + width)) for row, c in zip(self.sorted, centres)]
+        return np.array(ends, self.places.dtype)
+
+    def search(self, queries: np.ndarray, k: int, enough: int, width: float, growth: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and inner products of the vectors found nearest; at least `k` ids if there are as many."""
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        centres = ((scaled / np.linalg.norm(scaled, axis=1, keepdims=True)) @ self.directions[:-1]).T
+        count = np.min_scalar_type(len(self.places))
+        opened = []  # all queries' windows, step by step, as far as any query needed them
+        for i, query in enumerate(queries):
+            for step in itertools.count():
+                if step == len(opened):
+                    opened.append(self._windows(centres, width * growth**step))
+                low, high = opened[step][:, 0, i, None], opened[step][:, 1, i, None]
+                inside = self.places - low < high - low  # below `low` wraps around
+                near = np.nonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=count) >= self.needed)[0]
+                if len(near) >= min(enough, len(self.vectors)):
+                    break
+            scores = np.einsum("ij,j->i", self.vectors[near], query)
+            if k < len(near):  # k distinct vectors have k ids at least
+                best = scores >= np.partition(scores, -k)[-k]
+                near, scores = near[best], scores[best]
+            members = [self.members[j] for j in near]
+            yield np.concatenate(members), np.repeat(scores, [len(m) for m in members])
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ def nearest(
     k: int = 20,
     directions: int = 64,
     share: float = 0.6,
-    candidates: float = 0.5,
+    candidates: float = 0.3,
     width: float = 1.1,
     growth: float = 1.1,
     shard_rows: int = 8192,
@@ -87,7 +97,7 @@ def nearest(
     `vectors` and `queries` have vec_id and embedding; a query's own vec_id is no candidate. Rows:
     query_id, rank (from 1), vec_id, score (the inner product in double precision); equal scores
     go to the smaller vec_id. Windows widen until `candidates` of a shard's distinct vectors (and
-    4 * `k` at least) lie in `share` of the `directions` windows. Null, zero and non-finite vectors
+    15 * `k` at least) lie in `share` of the `directions` windows. Null, zero and non-finite vectors
     take no part, and vectors are only compared with queries of the same length. A repeated vec_id
     is one candidate, or query, for each of its rows.
 
@@ -109,13 +119,12 @@ def nearest(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         shard = shard.sort_values("vec_id", kind="stable")
         index = CollisionIndex(shard["vec_id"].to_numpy(), np.stack(shard["embedding"]), k + 1, directions, share, seed)
-        enough = max(4 * k, math.ceil(candidates * len(index.vectors)))
-        out, known = [], {}
-        for query_id, query in zip(block["vec_id"], block["embedding"]):
-            key = query.tobytes()
-            if key not in known:
-                known[key] = index.search(query, k + 1, enough, width, growth)
-            ids, scores = known[key]
+        enough = max(15 * k, math.ceil(candidates * len(index.vectors)))
+        asked, which = np.unique(np.stack(block["embedding"]), axis=0, return_inverse=True)
+        found = list(index.search(asked, k + 1, enough, width, growth))
+        out = []
+        for query_id, i in zip(block["vec_id"], which.ravel()):
+            ids, scores = found[i]
             ids, scores = ids[ids != query_id], scores[ids != query_id]
             best = np.lexsort((ids, -scores))[:k]
             out.append((np.full(len(best), query_id), ids[best], scores[best]))
