@@ -192,3 +192,21 @@ def test_exact_split_sizes(spark, sf001):
     # Both rank by the same hash, so they disagree only near the cut.
     diff = rough.join(exact.withColumnRenamed("split", "e"), "specimen_id").where("split <> e").count()
     assert diff <= abs(rough.where("split = 'train'").count() - int(n * 0.5))
+
+
+def test_training_shuffles_no_more_for_more_ratings(spark, monkeypatch):
+    """Blocks follow the number of ratings slowly, since every vector is sent to nearly every block."""
+    used = []
+
+    class Stopped(Exception):
+        pass
+
+    def fit(self, rows):
+        used.append((self.getNumUserBlocks(), self.getNumItemBlocks()))
+        raise Stopped
+
+    monkeypatch.setattr(als.ALS, "fit", fit)
+    for count in (1_000, 80_000_000, 500_000_000):
+        with pytest.raises(Stopped):
+            als.PreparedRatings(None, None, None, count).fit(als.AlsParams())
+    assert used == [(10, 10), (10, 10), (13, 13)]
