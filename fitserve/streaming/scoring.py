@@ -63,7 +63,8 @@ def recommend_request_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         answers = recommend_batch(model, movies, batch, ratings)
-        answers.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        # Long answers repeat the same titles.
+        answers.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(output, f"batch={batch_id}"))
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
