@@ -181,6 +181,16 @@ def test_fold_in_matches_numpy(spark, sf001):
         assert np.allclose(got[uid][1], u, rtol=1e-9, atol=1e-12)
 
 
+def test_fold_in_deals_ratings_out_by_user_before_summing(spark):
+    ratings = spark.createDataFrame([(u, m, 4.0) for u in range(20) for m in range(5)], "user_id bigint, movie_id bigint, rating double")
+    items = spark.createDataFrame([(m, [1.0, float(m)]) for m in range(5)], "id bigint, features array<double>")
+    folded = fold_in_users(ratings, items)
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    # Steps are printed from last to first, so what follows the summing runs before it.
+    assert "Exchange hashpartitioning(user_id" in plan[plan.rindex("partial_sum") :]
+    assert folded.where("n = 5").count() == 20
+
+
 def test_exact_split_sizes(spark, sf001):
     sp = read_table(spark, sf001, "specimens")
     n = sp.count()
