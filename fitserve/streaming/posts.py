@@ -1,47 +1,40 @@
 """Streaming ingest of posted rating batches, and running per-movie statistics on top of it.
 
 Each post id counts once: the first copy to arrive is kept and every later copy (a client retry,
-or a reused id) adds nothing, however much later it comes. This is exact keyed state in
-`applyInPandasWithState`: one small entry per post id, spread over the state store's partitions
-(use the RocksDB state store provider for large id sets). Within a micro-batch the copy with the
-earliest `received_at` wins, so the result does not depend on how the stream is cut. Each batch is
-then written by `foreachBatch` into folders named by its batch id with overwrite, so a batch
-replayed after a failure replaces its own output and a restart adds no row twice.
+or a reused id) adds nothing, however much later it comes. Each batch stores the ids that it brought
+in `<store>/posts`, and drops those that an earlier batch has there. Within a micro-batch the copy with
+the earliest `received_at` wins, so the result does not depend on how the stream is cut. Everything is
+written by `foreachBatch` into folders named by the batch id with overwrite, so a batch replayed after
+a failure replaces its own output and a restart adds no row twice.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fitserve.functions.ratings import RATING_SCALE, on_scale
 from fitserve.plans.outputs import write_table
 from fitserve.plans.store import path_exists
-from fitserve.sources.posts import parse_rating_payloads
+from fitserve.sources.posts import first_copies, parse_rating_payloads
 
-POST_SCHEMA = "post_id bigint, user_id bigint, body string, posted_at timestamp, received_at timestamp"
 ACCEPTED_COLUMNS = ["post_id", "line_no", "user_id", "movie_id", "rating", "posted_at"]
 
 
-def _first_arrival(key, frames, state):
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    state.update((True,))
-    yield pdf.loc[[pdf["received_at"].idxmin()]]
-
-
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """The first-arriving copy of each post id, over the whole stream."""
-    columns = posts.select("post_id", "user_id", "body", "posted_at", "received_at")
-    return columns.groupBy("post_id").applyInPandasWithState(
-        _first_arrival, POST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+def new_posts(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The first-arriving copy of each post id that no earlier batch had. The ids are stored, and the posts persisted."""
+    path = os.path.join(store, "posts")
+    posts = first_copies(batch, undated_last=True)
+    if path_exists(batch.sparkSession, path):
+        stored = batch.sparkSession.read.schema("post_id bigint, batch bigint").parquet(path)
+        seen = stored.where(F.col("batch") < batch_id).select(F.col("post_id").alias("_seen"))
+        posts = posts.join(seen, F.col("post_id").eqNullSafe(F.col("_seen")), "left_anti")
+    posts = posts.persist()
+    posts.select("post_id").write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+    return posts
 
 
 def split_post_lines(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,12 +47,12 @@ def split_post_lines(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_lines(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """Write a batch's accepted lines to `<store>/ratings` and its bad ones to `<store>/quarantine`; return the accepted."""
-    batch = batch.persist()
-    accepted, rejected = split_post_lines(batch)
+    """Write the accepted lines of a batch's new posts to `<store>/ratings` and the bad ones to `<store>/quarantine`; return the accepted."""
+    posts = new_posts(batch, store, batch_id)
+    accepted, rejected = split_post_lines(posts)
     stored = write_table(accepted, os.path.join(store, "ratings", f"batch={batch_id}"))
     rejected.write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"batch={batch_id}"))
-    batch.unpersist()
+    posts.unpersist()
     return stored
 
 
@@ -74,9 +67,7 @@ def ingest_rating_posts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store_lines(batch, store, batch_id)
 
-    writer = distinct_posts(posts).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -120,7 +111,8 @@ def running_movie_stats(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         previous = latest_state_version(spark, store, before=batch_id)
         old = spark.read.schema(STATS_SCHEMA).parquet(os.path.join(store, "state", f"v={previous}"))
-        accepted, _ = split_post_lines(batch)
+        fresh = new_posts(batch, store, batch_id)
+        accepted, _ = split_post_lines(fresh)
         delta = accepted.groupBy("movie_id").agg(
             F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")
         )
@@ -128,10 +120,9 @@ def running_movie_stats(
             F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum")
         )
         merged.write.mode("overwrite").parquet(os.path.join(store, "state", f"v={batch_id}"))
+        fresh.unpersist()
 
-    writer = distinct_posts(posts).writeStream.foreachBatch(merge_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = posts.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -54,6 +54,32 @@ def test_ingest_drops_retries_across_restart(spark, tmp_path):
     assert batch.count() == len(got)
 
 
+def test_ingest_keeps_first_copies_without_a_call_per_post(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 1)
+
+    def at(seconds):
+        return t0 + dt.timedelta(seconds=seconds)
+
+    # Made-up posts. Post 1 has two copies in one file, post 2 one without an arrival time, and one post has no id.
+    first = [(1, 10, "5,1.0", t0, at(9)), (1, 10, "5,2.0", t0, at(3)), (2, 11, "6,1.0", t0, None), (2, 11, "6,2.0", t0, at(5)), (None, 12, "7,1.0", t0, t0)]
+    second = [(None, 12, "7,3.0", t0, t0), (1, 10, "5,3.0", t0, t0), (3, 13, "8,1.0", t0, t0)]
+    source, store, ckpt = (str(tmp_path / n) for n in ("source", "store", "ckpt"))
+    for rows in (first, second):
+        _drop(spark, rows, POSTS_SCHEMA, source)
+        query = post_stream.ingest_rating_posts(_stream(spark, POSTS_SCHEMA, source), store, ckpt)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    expected = {(1, 5, 2.0), (2, 6, 2.0), (None, 7, 1.0), (3, 8, 1.0)}
+
+    def got():
+        return {(r.post_id, r.movie_id, r.rating) for r in post_stream.ingested_ratings(spark, store).collect()}
+
+    assert got() == expected
+    # A batch that is replayed replaces its own output.
+    post_stream.store_lines(spark.createDataFrame(second, POSTS_SCHEMA), store, 1)
+    assert got() == expected
+
+
 def test_running_stats_equal_batch(spark, sf001, tmp_path):
     posts = read_table(spark, sf001, "rating_posts")
     history = read_table(spark, sf001, "movie_ratings")
